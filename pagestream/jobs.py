@@ -12,10 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagestream.functions.columns import iso_instant
+from pagestream.functions.columns import iso_instant, parse_utc
 from pagestream.operators import analytics, approx, audit, lookups, parse, reports, tables
-from pagestream.session import use_utc
+from pagestream.plans import ingest, refresh
+from pagestream.plans.store import KeyedTableStore, scan_domain_stats
+from pagestream.schemas import ARCHIVED_EVENT, FEED_MESSAGE
+from pagestream.session import new_run_dir, use_utc
+from pagestream.sources import replay
 from pagestream.sources.files import read_archive, read_feed_messages, table_path
+from pagestream.streaming import aggregates, ingest as stream_ingest
 
 DEFAULT_AS_OF = "2026-03-09T12:30:00Z"
 DEFAULT_FROM = "2026-03-09T05:00:00Z"
@@ -346,3 +351,183 @@ def approx_top_users(spark: SparkSession, base: str) -> DataFrame:
 def sampled_event_audit(spark: SparkSession, base: str) -> DataFrame:
     return approx.sampled_event_audit(clean_events(spark, base))
 
+
+
+# ---------------------------------------------------------------------------
+# Jobs that store tables
+# ---------------------------------------------------------------------------
+
+def feed_ingest_batch(spark: SparkSession, base: str) -> DataFrame:
+    """Ingest the captured feed: clean events plus the five keyed tables, run twice to show idempotence."""
+    out = new_run_dir(spark, "feed-ingest")
+    ingest.ingest_messages(spark, messages(spark, base), out)
+    return ingest.ingest_messages(spark, messages(spark, base), out)
+
+
+def parse_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Rejected event lines with reasons, written next to the clean events."""
+    out = new_run_dir(spark, "feed-quarantine")
+    ingest.ingest_messages(spark, messages(spark, base), out)
+    return ingest.quarantine_messages(spark, messages(spark, base), out).select(
+        "topic", "partition", "offset", "reason", "line")
+
+
+def keyed_table_rebuild(spark: SparkSession, base: str) -> DataFrame:
+    root = new_run_dir(spark, "rebuild")
+    return ingest.rebuild_tables(spark, clean_events(spark, base), root).row_counts()
+
+
+def micro_batch_merge_sequence(spark: SparkSession, base: str, batches: int = 24) -> DataFrame:
+    root = new_run_dir(spark, "merge-sequence")
+    return ingest.merge_in_sequence(spark, archive(spark, base), batches, root).row_counts()
+
+
+def append_then_compact(spark: SparkSession, base: str) -> DataFrame:
+    root = new_run_dir(spark, "append-compact")
+    return ingest.append_then_compact(spark, archive(spark, base), root)
+
+
+def page_store_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Merge archived events into the page store; the merge is applied twice to show idempotence."""
+    out = new_run_dir(spark, "page-store")
+    stored = spark.read.parquet(table_path(base, "page_store"))
+    events = clean_events(spark, base)
+    ingest.upsert_page_store(stored, events).write.mode("overwrite").parquet(f"{out}/v1")
+    again = ingest.upsert_page_store(spark.read.parquet(f"{out}/v1"), events)
+    again.write.mode("overwrite").parquet(f"{out}/v2")
+    return spark.read.parquet(f"{out}/v2")
+
+
+def keyed_table_scan(spark: SparkSession, base: str, domain: str = DEFAULT_DOMAIN,
+                     start: str = DEFAULT_SCAN_FROM, end: str = DEFAULT_SCAN_TO) -> DataFrame:
+    """Store the creation log partitioned by date, then scan one domain and range from it."""
+    store = KeyedTableStore(spark, new_run_dir(spark, "scan") + "/tables")
+    store.build(clean_events(spark, base), names=["domain_stats"])
+    return scan_domain_stats(store, domain, parse_utc(start), parse_utc(end))
+
+
+def lookup_batch_users_in_range(spark: SparkSession, base: str) -> DataFrame:
+    """Answer every range request; malformed ones are written aside with their reason."""
+    out = new_run_dir(spark, "range-lookups")
+    ranges = lookups.range_requests(lookup_log(spark, base)).persist()
+    ranges.where(F.col("reason").isNotNull()).select("req_id", "from_dt", "to_dt", "reason").write.mode(
+        "overwrite").parquet(f"{out}/rejected")
+    return lookups.lookup_users_in_range(ranges, _pages_by_date(spark, base))
+
+
+def report_refresh(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    snapshots = refresh.SnapshotStore(spark, new_run_dir(spark, "reports"))
+    events = clean_events(spark, base)
+    return refresh.refresh_reports(snapshots, tables.domain_stats(events), tables.pages_by_date(events), as_of)
+
+
+def report_snapshot_roundtrip(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    snapshots = refresh.SnapshotStore(spark, new_run_dir(spark, "snapshot"))
+    empty = snapshots.read("domain_stats")
+    if not empty.isEmpty():
+        raise AssertionError("a snapshot never written must read as empty")
+    snapshots.replace("domain_stats", reports.hourly_domain_stats_doc(_domain_stats(spark, base), as_of))
+    return snapshots.read("domain_stats")
+
+
+def clean_event_publish(spark: SparkSession, base: str, bootstrap_servers: str | None = None,
+                        topic: str = "page-events") -> DataFrame:
+    """Publish clean events as JSON messages through a checkpointed stream.
+
+    With ``bootstrap_servers`` the messages go to the topic; without a broker
+    they go to a Parquet folder of the same (key, value) layout, read back.
+    """
+    out = new_run_dir(spark, "publish")
+    replay.stage_in_row_order(archive(spark, base), 4, f"{out}/source")
+    stream = replay.file_stream(spark, f"{out}/source", ARCHIVED_EVENT, files_per_trigger=1)
+    msgs = parse.event_messages(parse.archive_clean_events(stream))
+    if bootstrap_servers:
+        query = replay.topic_writer(msgs, bootstrap_servers, topic, f"{out}/checkpoint").trigger(
+            availableNow=True).start()
+        query.awaitTermination()
+        return msgs.limit(0)
+    query = (msgs.writeStream.format("parquet").option("path", f"{out}/topic")
+             .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    return spark.read.parquet(f"{out}/topic")
+
+
+# ---------------------------------------------------------------------------
+# Streaming jobs, driven by replaying the captured tables
+# ---------------------------------------------------------------------------
+
+STREAM_SEGMENTS = 6
+
+
+def _feed_stream(spark: SparkSession, base: str, out: str):
+    """The captured feed laid out as a topic (one message per id, in offset order), read as a stream."""
+    replay.stage_segments(parse.distinct_messages(messages(spark, base)), ["partition", "offset"],
+                          STREAM_SEGMENTS, f"{out}/source")
+    return lambda: replay.file_stream(spark, f"{out}/source", FEED_MESSAGE)
+
+
+def _archive_stream(spark: SparkSession, base: str, out: str) -> DataFrame:
+    replay.stage_in_row_order(archive(spark, base), STREAM_SEGMENTS, f"{out}/source")
+    return parse.archive_clean_events(replay.file_stream(spark, f"{out}/source", ARCHIVED_EVENT))
+
+
+def feed_ingest_stream(spark: SparkSession, base: str) -> DataFrame:
+    out = new_run_dir(spark, "ingest-stream")
+    source = _feed_stream(spark, base, out)
+    job = stream_ingest.FeedIngest(spark, f"{out}/sink", f"{out}/checkpoint")
+    job.start(source()).awaitTermination()
+    return job.events().drop("batch_id")
+
+
+def stream_clean_event_archive(spark: SparkSession, base: str) -> DataFrame:
+    out = new_run_dir(spark, "event-archive")
+    source = _feed_stream(spark, base, out)
+    job = stream_ingest.FeedIngest(spark, f"{out}/sink", f"{out}/checkpoint", tables=False)
+    job.start(source()).awaitTermination()
+    return stream_ingest.events_union(job.events())
+
+
+def stream_parse_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    out = new_run_dir(spark, "quarantine-stream")
+    source = _feed_stream(spark, base, out)
+    job = stream_ingest.FeedIngest(spark, f"{out}/sink", f"{out}/checkpoint", tables=False, quarantine=True)
+    job.start(source()).awaitTermination()
+    return job.quarantined().select("topic", "partition", "offset", "reason", "line")
+
+
+def stream_restart_resume(spark: SparkSession, base: str) -> DataFrame:
+    out = new_run_dir(spark, "restart")
+    source = _feed_stream(spark, base, out)
+    job = stream_ingest.FeedIngest(spark, f"{out}/sink", f"{out}/checkpoint")
+    stream_ingest.run_with_restarts(job, source)
+    return job.events().drop("batch_id")
+
+
+def stream_hourly_domain_stats(spark: SparkSession, base: str) -> DataFrame:
+    out = new_run_dir(spark, "hourly-stream")
+    query, sink = aggregates.RunningCounts(spark, out).hourly(_archive_stream(spark, base, out))
+    query.awaitTermination()
+    return sink.read()
+
+
+def stream_bot_pages_by_domain(spark: SparkSession, base: str) -> DataFrame:
+    out = new_run_dir(spark, "bot-stream")
+    query, sink = aggregates.RunningCounts(spark, out).bots(_archive_stream(spark, base, out))
+    query.awaitTermination()
+    return sink.read()
+
+
+def stream_user_page_counts(spark: SparkSession, base: str) -> DataFrame:
+    out = new_run_dir(spark, "user-stream")
+    events = _archive_stream(spark, base, out)
+    queries, (totals, names) = aggregates.RunningCounts(spark, out).users(events)
+    for q in queries:
+        q.awaitTermination()
+    return aggregates.user_counts_result(totals, names)
+
+
+def stream_replay_late(spark: SparkSession, base: str) -> DataFrame:
+    out = new_run_dir(spark, "replay-late")
+    query, store = aggregates.replay_into_domain_stats(spark, _archive_stream(spark, base, out), out)
+    query.awaitTermination()
+    return store.read("domain_stats")

@@ -201,3 +201,17 @@ def archive_drop_status(archive: DataFrame) -> Column:
             .when(~ids_ok, F.lit("bad_id"))
             .when(iso_instant("dt").isNull(), F.lit("bad_time"))
             .otherwise(F.lit("kept")))
+
+
+def event_messages(events: DataFrame) -> DataFrame:
+    """Clean events as keyless topic messages: a UTF-8 JSON object per event.
+
+    ``created_at`` is written as 'yyyy-MM-ddTHH:mm:ssZ'; ids and the bot flag
+    as JSON numbers and booleans; text as it is.
+    """
+    body = F.struct(
+        "domain", "request_id", "user_id", "user_text", "user_is_bot",
+        F.date_format("created_at", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("created_at"),
+        "page_title", "page_id")
+    return events.select(F.lit(None).cast("binary").alias("key"),
+                         F.encode(F.to_json(body), "UTF-8").alias("value"))
