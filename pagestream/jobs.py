@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagestream.functions.columns import iso_instant, parse_utc
-from pagestream.operators import analytics, approx, audit, lookups, parse, reports, tables
+from pagestream.operators import analytics, approx, audit, classifier, lookups, parse, reports, tables
 from pagestream.plans import ingest, refresh
 from pagestream.plans.store import KeyedTableStore, scan_domain_stats
 from pagestream.schemas import ARCHIVED_EVENT, FEED_MESSAGE
@@ -352,6 +352,12 @@ def sampled_event_audit(spark: SparkSession, base: str) -> DataFrame:
     return approx.sampled_event_audit(clean_events(spark, base))
 
 
+def bot_account_classifier(spark: SparkSession, base: str) -> DataFrame:
+    events = parse.archive_clean_events(archive(spark, base),
+                                        keep=[F.col("performer.user_edit_count").alias("edit_count")])
+    return classifier.score_users(classifier.user_features(events))
+
+
 
 # ---------------------------------------------------------------------------
 # Jobs that store tables

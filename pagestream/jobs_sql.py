@@ -244,3 +244,36 @@ FROM (SELECT topic, "partition", "offset",
              lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev
       FROM (SELECT DISTINCT topic, "partition", "offset" FROM feed_messages))
 WHERE "offset" - prev > 1"""
+KEYED_TABLE_SCAN_SQL = _CLEAN + """
+SELECT domain, created_at, user_is_bot, page_id FROM domain_stats
+WHERE domain = 'data.wikifolio.example'
+  AND created_at >= TIMESTAMP '2026-03-05 00:00:00' AND created_at < TIMESTAMP '2026-03-06 00:00:00'"""
+PAGE_STORE_UPSERT_SQL = _CLEAN + """
+SELECT page_id, domain, page_title, created_at FROM (
+  SELECT page_id, domain, page_title, created_at FROM page_store
+  UNION ALL SELECT CAST(page_id AS BIGINT), domain, page_title, created_at FROM clean)
+QUALIFY row_number() OVER (PARTITION BY page_id, domain ORDER BY created_at DESC, page_title DESC) = 1"""
+APPEND_THEN_COMPACT_SQL = _CLEAN + "SELECT page_id, domain, page_title, created_at FROM pages_by_id"
+_TABLE_SIZES = """
+SELECT 'domain_pages' AS table_name, count(*) AS row_count FROM domain_pages
+UNION ALL SELECT 'user_pages', count(*) FROM user_pages
+UNION ALL SELECT 'pages_by_id', count(*) FROM pages_by_id
+UNION ALL SELECT 'pages_by_date', count(*) FROM pages_by_date
+UNION ALL SELECT 'domain_stats', count(*) FROM domain_stats"""
+KEYED_TABLE_SIZES_SQL = _CLEAN + _TABLE_SIZES
+REPORT_REFRESH_SQL = _CLEAN + _RANKED_USERS + """
+SELECT 'domain_stats' AS report, strftime(date_trunc('hour', created_at), '%Y-%m-%dT%H:00') AS time_start,
+       strftime(date_trunc('hour', created_at) + INTERVAL 1 HOUR, '%Y-%m-%dT%H:00') AS time_end,
+       count(DISTINCT domain) AS items
+FROM w_ds GROUP BY 2, 3
+UNION ALL
+SELECT 'bot_stats', '2026-03-09T05:00', '2026-03-09T11:00', count(DISTINCT domain) FROM w_ds WHERE user_is_bot
+UNION ALL
+SELECT 'top_users', '2026-03-09T05:00', '2026-03-09T11:00', count(*) FROM ranked"""
+STREAM_BOT_PAGES_BY_DOMAIN_SQL = _CLEAN + """
+SELECT domain, count(*) AS created_by_bots FROM domain_stats WHERE user_is_bot GROUP BY domain"""
+STREAM_USER_PAGE_COUNTS_SQL = _CLEAN + """
+SELECT user_id, count(*) AS pages,
+       (SELECT first(c.user_text ORDER BY c.created_at DESC, c.page_id DESC, c.user_text DESC)
+        FROM clean c WHERE c.user_id = p.user_id) AS last_name
+FROM pages_by_date p GROUP BY user_id"""

@@ -53,6 +53,21 @@ CASES = [
     (jobs.late_event_audit, jobs_sql.LATE_EVENT_AUDIT_SQL),
     (jobs.dropped_event_profile, jobs_sql.DROPPED_EVENT_PROFILE_SQL),
     (jobs.topic_offset_gaps, jobs_sql.TOPIC_OFFSET_GAPS_SQL),
+    (jobs.lookup_batch_users_in_range, jobs_sql.LOOKUP_USERS_IN_RANGE_SQL),
+    (jobs.keyed_table_scan, jobs_sql.KEYED_TABLE_SCAN_SQL),
+    (jobs.page_store_upsert, jobs_sql.PAGE_STORE_UPSERT_SQL),
+    (jobs.append_then_compact, jobs_sql.APPEND_THEN_COMPACT_SQL),
+    (jobs.keyed_table_rebuild, jobs_sql.KEYED_TABLE_SIZES_SQL),
+    (jobs.report_refresh, jobs_sql.REPORT_REFRESH_SQL),
+    (jobs.report_snapshot_roundtrip, jobs_sql.HOURLY_DOMAIN_STATS_DOC_SQL),
+    (jobs.stream_replay_late, jobs_sql.TABLE_DOMAIN_STATS_SQL),
+    (jobs.stream_bot_pages_by_domain, jobs_sql.STREAM_BOT_PAGES_BY_DOMAIN_SQL),
+    (jobs.stream_user_page_counts, jobs_sql.STREAM_USER_PAGE_COUNTS_SQL),
+]
+
+# Slow (24 sequential merges of five tables); run on one folder only.
+SLOW_CASES = [
+    (jobs.micro_batch_merge_sequence, jobs_sql.KEYED_TABLE_SIZES_SQL),
 ]
 
 
@@ -64,3 +79,9 @@ def test_job_matches_sql(spark, data_root, folder, job, sql):
     want = sql_rows(duck(base), sql)
     assert len(got) == len(want)
     assert got == want
+
+
+@pytest.mark.parametrize("job,sql", SLOW_CASES, ids=[c[0].__name__ for c in SLOW_CASES])
+def test_slow_job_matches_sql(spark, data_root, job, sql):
+    base = f"{data_root}/odd"
+    assert rows_of(job(spark, base).collect()) == sql_rows(duck(base), sql)
