@@ -33,8 +33,8 @@ def utf8_text(value: Column | str) -> Column:
     return F.make_valid_utf8(col.cast("string"))
 
 
-def iso_instant(text: Column | str) -> Column:
-    """Parse ISO-8601 text to a UTC timestamp cut to the whole second.
+def iso_instant(text: Column | str, whole_seconds: bool = True) -> Column:
+    """Parse ISO-8601 text to a UTC timestamp, by default cut to the whole second.
 
     Text that is not an ISO-8601 date-time (empty, words, impossible dates such
     as February 30th) gives null. An offset is converted to UTC; text without a
@@ -43,7 +43,7 @@ def iso_instant(text: Column | str) -> Column:
     col = F.col(text) if isinstance(text, str) else text
     zoned = F.when(col.rlike(_ZONE_SUFFIX), col).otherwise(F.concat(col, F.lit("Z")))
     parsed = zoned.try_cast("timestamp")
-    return F.when(col.rlike(ISO_INSTANT_PATTERN), F.date_trunc("second", parsed))
+    return F.when(col.rlike(ISO_INSTANT_PATTERN), F.date_trunc("second", parsed) if whole_seconds else parsed)
 
 
 def fits_int32(col: Column | str) -> Column:

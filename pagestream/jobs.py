@@ -46,12 +46,14 @@ def clean_events(spark: SparkSession, base: str) -> DataFrame:
     return parse.archive_clean_events(archive(spark, base))
 
 
-def clean_events_with_arrival(spark: SparkSession, base: str, distinct_rows: bool = False) -> DataFrame:
+def clean_events_with_arrival(spark: SparkSession, base: str, distinct_rows: bool = False,
+                              whole_seconds: bool = True) -> DataFrame:
     """Clean events plus ``arrival`` (meta.dt as ISO-8601, null when unreadable)."""
     raw = archive(spark, base)
     if distinct_rows:
         raw = raw.distinct()
-    return parse.archive_clean_events(raw, keep=[iso_instant("meta.dt").alias("arrival")])
+    arrival = iso_instant("meta.dt", whole_seconds=whole_seconds).alias("arrival")
+    return parse.archive_clean_events(raw, keep=[arrival])
 
 
 def messages(spark: SparkSession, base: str) -> DataFrame:
@@ -341,7 +343,7 @@ def approx_distinct_pages_by_domain(spark: SparkSession, base: str) -> DataFrame
 
 
 def approx_arrival_lag_quantiles(spark: SparkSession, base: str) -> DataFrame:
-    return approx.approx_arrival_lag_quantiles(clean_events_with_arrival(spark, base))
+    return approx.approx_arrival_lag_quantiles(clean_events_with_arrival(spark, base, whole_seconds=False))
 
 
 def approx_top_users(spark: SparkSession, base: str) -> DataFrame:
@@ -444,7 +446,7 @@ def clean_event_publish(spark: SparkSession, base: str, bootstrap_servers: str |
     they go to a Parquet folder of the same (key, value) layout, read back.
     """
     out = new_run_dir(spark, "publish")
-    replay.stage_in_row_order(archive(spark, base), 4, f"{out}/source")
+    replay.stage_in_row_order(archive(spark, base), STREAM_SEGMENTS, f"{out}/source")
     stream = replay.file_stream(spark, f"{out}/source", ARCHIVED_EVENT, files_per_trigger=1)
     msgs = parse.event_messages(parse.archive_clean_events(stream))
     if bootstrap_servers:
@@ -473,8 +475,11 @@ def _feed_stream(spark: SparkSession, base: str, out: str):
 
 
 def _archive_stream(spark: SparkSession, base: str, out: str) -> DataFrame:
-    replay.stage_in_row_order(archive(spark, base), STREAM_SEGMENTS, f"{out}/source")
-    return parse.archive_clean_events(replay.file_stream(spark, f"{out}/source", ARCHIVED_EVENT))
+    """Clean events of the archive replayed as a stream in arrival order, with ``arrival``."""
+    arrival = iso_instant("meta.dt", whole_seconds=False)
+    replay.stage_in_order(archive(spark, base), F.unix_micros(arrival), STREAM_SEGMENTS, f"{out}/source")
+    stream = replay.file_stream(spark, f"{out}/source", ARCHIVED_EVENT)
+    return parse.archive_clean_events(stream, keep=[arrival.alias("arrival")])
 
 
 def feed_ingest_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -518,14 +523,14 @@ def stream_hourly_domain_stats(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_bot_pages_by_domain(spark: SparkSession, base: str) -> DataFrame:
     out = new_run_dir(spark, "bot-stream")
-    query, sink = aggregates.RunningCounts(spark, out).bots(_archive_stream(spark, base, out))
+    query, sink = aggregates.RunningCounts(spark, out).bots(_archive_stream(spark, base, out).drop("arrival"))
     query.awaitTermination()
     return sink.read()
 
 
 def stream_user_page_counts(spark: SparkSession, base: str) -> DataFrame:
     out = new_run_dir(spark, "user-stream")
-    events = _archive_stream(spark, base, out)
+    events = _archive_stream(spark, base, out).drop("arrival")
     queries, (totals, names) = aggregates.RunningCounts(spark, out).users(events)
     for q in queries:
         q.awaitTermination()
@@ -534,6 +539,6 @@ def stream_user_page_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_replay_late(spark: SparkSession, base: str) -> DataFrame:
     out = new_run_dir(spark, "replay-late")
-    query, store = aggregates.replay_into_domain_stats(spark, _archive_stream(spark, base, out), out)
+    query, store = aggregates.replay_into_domain_stats(spark, _archive_stream(spark, base, out).drop("arrival"), out)
     query.awaitTermination()
     return store.read("domain_stats")

@@ -15,7 +15,7 @@ from pagestream.operators import tables
 from pagestream.plans.store import KeyedTableStore
 from pagestream.session import path_exists, shared_dir
 
-LATE_ALLOWANCE = "1 hour"
+LATE_ALLOWANCE_HOURS = 1
 
 
 class UpsertSink:
@@ -62,14 +62,22 @@ def _run(df: DataFrame, sink, checkpoint: str, mode: str, available_now: bool) -
     return writer.start()
 
 
-def hourly_domain_counts(events: DataFrame, allowance: str = LATE_ALLOWANCE) -> DataFrame:
+def hourly_domain_counts(events: DataFrame, allowance_hours: int = LATE_ALLOWANCE_HOURS) -> DataFrame:
     """Distinct creation-log keys per (hour, domain), with a bounded lateness allowance.
 
-    The deduplication keeps a key only until the watermark passes its event
-    time, and hour windows close one allowance after their end, so state
-    stays bounded; events later than the allowance are dropped.
+    Every event arriving within the allowance of its event time is counted.
+    When ``events`` carry their ``arrival`` time, events stamped more than the
+    allowance after they arrived (a skewed clock) are left out. The remaining
+    ones may still be stamped up to one allowance ahead of their arrival, so
+    the watermark trails the newest event time by two allowances; that keeps
+    every on-time event while the deduplication and window state stay bounded.
     """
-    keyed = (events.select(*tables.DOMAIN_STATS_KEY).withWatermark("created_at", allowance)
+    allowance = F.make_interval(hours=F.lit(allowance_hours))
+    if "arrival" in events.columns:
+        skewed = F.col("created_at") > F.col("arrival") + allowance
+        events = events.where(F.col("arrival").isNull() | ~skewed)
+    delay = f"{2 * allowance_hours} hours"
+    keyed = (events.select(*tables.DOMAIN_STATS_KEY).withWatermark("created_at", delay)
              .dropDuplicates(tables.DOMAIN_STATS_KEY))
     counts = keyed.groupBy(F.window("created_at", "1 hour"), "domain").agg(
         F.count(F.lit(1)).alias("created_pages"))
