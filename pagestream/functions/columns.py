@@ -62,15 +62,25 @@ def hour_label(ts: Column | str) -> Column:
     return F.date_format(c, HOUR_LABEL_FORMAT)
 
 
-def json_scalar_text(v: Column) -> Column:
-    """Text of a VARIANT holding a JSON string or number; null for other types.
+def is_json_scalar_text(v: Column) -> Column:
+    """Whether a VARIANT holds a JSON string or number, the token kinds a text field accepts."""
+    kind = F.schema_of_variant(v)
+    return kind.isin("STRING", "BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+
 
-    The feed schema accepts a number where text is expected (a title such as
-    123) but not a boolean, object or array.
+def json_text_field(text: Column, payload: Column, path: str, variant_ddl: str) -> Column:
+    """A text field as read with a STRING schema, nulled when its JSON token was not a string or number.
+
+    A STRING schema returns the raw JSON of any token, so a boolean, object or
+    array shows up as text too. Only such ambiguous text ('true', 'false', or
+    starting with '{' or '[') is re-read, as VARIANT, to learn the token's
+    kind; other rows never pay for the second parse.
     """
-    kind = F.schema_of_variant(v)
-    ok = kind.isin("STRING", "BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
-    return F.when(ok, F.variant_get(v, "$", "string"))
+    ambiguous = text.isin("true", "false") | text.startswith("{") | text.startswith("[")
+    token = F.from_json(payload, variant_ddl)
+    for part in path.split("."):
+        token = token.getField(part)
+    return F.when(ambiguous, F.when(is_json_scalar_text(token), text)).otherwise(text)
 
 
 def ts_literal(value: _dt.datetime) -> Column:

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from pagestream.functions.columns import (
     as_int32,
     iso_instant,
-    json_scalar_text,
+    json_text_field,
     utf8_text,
 )
-from pagestream.schemas import PAGE_EVENT_COLUMNS, PAYLOAD_READ_DDL
+from pagestream.schemas import PAGE_EVENT_COLUMNS, PAYLOAD_READ_DDL, PAYLOAD_TEXT_FIELDS
 
 DATA_PREFIX = "data: "
 MESSAGE_ID = ["topic", "partition", "offset"]
@@ -68,18 +68,31 @@ def parse_payloads(df: DataFrame, payload: str = "payload", keep: list[str] | No
     """
     keep = keep if keep is not None else [c for c in df.columns if c != payload]
     parsed = F.from_json(F.col(payload), PAYLOAD_READ_DDL)
-    raw = df.select(*keep, F.inline_outer(F.array(parsed)))
-    return raw.select(
-        *keep,
-        F.struct(json_scalar_text(F.col("meta.domain")).alias("domain"),
-                 json_scalar_text(F.col("meta.request_id")).alias("request_id")).alias("meta"),
-        F.struct(json_scalar_text(F.col("performer.user_text")).alias("user_text"),
+    raw = df.select(*keep, F.col(payload).alias("_payload"), F.inline_outer(F.array(parsed)))
+
+    def text(path: str) -> Column:
+        return json_text_field(F.col(path), F.col("_payload"), path, PAYLOAD_TEXT_FIELDS[path])
+
+    typed = F.struct(
+        F.struct(text("meta.domain").alias("domain"), text("meta.request_id").alias("request_id")).alias("meta"),
+        F.struct(text("performer.user_text").alias("user_text"),
                  F.col("performer.user_is_bot").alias("user_is_bot"),
                  F.col("performer.user_id").alias("user_id")).alias("performer"),
-        json_scalar_text(F.col("dt")).alias("dt"),
+        text("dt").alias("dt"),
         F.col("page_id"),
-        json_scalar_text(F.col("page_title")).alias("page_title"),
+        text("page_title").alias("page_title"),
     )
+    return _computed_once(raw, keep, typed)
+
+
+def _computed_once(df: DataFrame, keep: list[str], fields: Column) -> DataFrame:
+    """Select ``keep`` plus the fields of the struct ``fields``, each evaluated once per row.
+
+    The struct is emitted through a generator: filters on its fields then
+    stay above it instead of being pushed below with the expressions inlined,
+    which would repeat them once per reference.
+    """
+    return df.select(*keep, F.inline_outer(F.array(fields)))
 
 
 def flatten_payloads(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -109,9 +122,9 @@ def all_present(cols: list[str]) -> Column:
 def clean_flat_events(flat: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Typed page events: ``created_at`` parsed to UTC whole seconds, incomplete rows dropped."""
     keep = keep or []
-    typed = flat.select(*keep, *[
-        iso_instant("created_at").alias("created_at") if c == "created_at" else F.col(c)
-        for c in PAGE_EVENT_COLUMNS])
+    fields = F.struct(*[iso_instant("created_at").alias("created_at") if c == "created_at" else F.col(c)
+                        for c in PAGE_EVENT_COLUMNS])
+    typed = _computed_once(flat, keep, fields)
     return typed.where(all_present(PAGE_EVENT_COLUMNS))
 
 

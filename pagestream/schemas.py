@@ -40,13 +40,20 @@ ARCHIVED_EVENT = T.StructType([
     T.StructField("comment", T.StringType()),
 ])
 
-# The fixed two-level payload schema of a feed line, as parsed. Text fields are
-# read as VARIANT first so that the JSON token type can be checked.
+# The fixed two-level payload schema of a feed line, as parsed.
 PAYLOAD_READ_DDL = (
-    "meta STRUCT<domain: VARIANT, request_id: VARIANT>, "
-    "performer STRUCT<user_text: VARIANT, user_is_bot: BOOLEAN, user_id: INT>, "
-    "dt VARIANT, page_id INT, page_title VARIANT"
+    "meta STRUCT<domain: STRING, request_id: STRING>, "
+    "performer STRUCT<user_text: STRING, user_is_bot: BOOLEAN, user_id: INT>, "
+    "dt STRING, page_id INT, page_title STRING"
 )
+# Paths of the text fields, and for each a schema reading only that field as VARIANT.
+PAYLOAD_TEXT_FIELDS = {
+    "meta.domain": "meta STRUCT<domain: VARIANT>",
+    "meta.request_id": "meta STRUCT<request_id: VARIANT>",
+    "performer.user_text": "performer STRUCT<user_text: VARIANT>",
+    "dt": "dt VARIANT",
+    "page_title": "page_title VARIANT",
+}
 
 PAYLOAD = T.StructType([
     T.StructField("meta", T.StructType([

@@ -14,7 +14,27 @@ import pyarrow.parquet as pq
 
 ISO = re.compile(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?")
 INT32 = (-(2**31), 2**31 - 1)
-_DECODER = json.JSONDecoder()
+
+
+class _Int(int):
+    """An int that remembers its JSON text."""
+
+    def __new__(cls, text: str):
+        obj = super().__new__(cls, int(text))
+        obj.text = text
+        return obj
+
+
+class _Float(float):
+    """A float that remembers its JSON text."""
+
+    def __new__(cls, text: str):
+        obj = super().__new__(cls, float(text))
+        obj.text = text
+        return obj
+
+
+_DECODER = json.JSONDecoder(parse_int=_Int, parse_float=_Float)
 
 
 def messages(folder: str) -> list[dict]:
@@ -48,16 +68,14 @@ def _text(v):
         return v
     if isinstance(v, bool) or v is None:
         return None
-    if isinstance(v, int):
-        return str(v)
-    if isinstance(v, float):
-        return repr(v)
+    if isinstance(v, (_Int, _Float)):
+        return v.text
     return None
 
 
 def _int(v):
-    if isinstance(v, int) and not isinstance(v, bool) and INT32[0] <= v <= INT32[1]:
-        return v
+    if isinstance(v, _Int) and INT32[0] <= v <= INT32[1]:
+        return int(v)
     return None
 
 
