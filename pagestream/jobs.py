@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagestream.functions.columns import iso_instant, parse_utc
+from pagestream.functions.columns import dt_text_prefilter, iso_instant, parse_utc
 from pagestream.operators import analytics, approx, audit, classifier, lookups, parse, reports, tables
 from pagestream.plans import ingest, refresh
 from pagestream.plans.store import KeyedTableStore, scan_domain_stats
@@ -46,6 +46,24 @@ def clean_events(spark: SparkSession, base: str) -> DataFrame:
     return parse.archive_clean_events(archive(spark, base))
 
 
+def clean_events_between(spark: SparkSession, base: str, start, end, inclusive_end: bool = False) -> DataFrame:
+    """Clean events with start <= created_at < end (<= end when ``inclusive_end``).
+
+    A conservative range test on the raw ``dt`` text is pushed into the
+    Parquet scan, so row groups whose event times lie far outside the range
+    are skipped before any JSON-free parsing happens; the exact test follows.
+    """
+    lo, hi = lookups.checked_range(start, end)
+    raw = archive(spark, base).where(dt_text_prefilter("dt", lo, hi))
+    return lookups.time_range_filter(parse.archive_clean_events(raw), lo, hi, inclusive_end)
+
+
+def window_events(spark: SparkSession, base: str, as_of: str) -> DataFrame:
+    """Clean events inside the report window of ``as_of``, read with the range pushed into the scan."""
+    lo, hi = reports.report_window(as_of)
+    return clean_events_between(spark, base, lo, hi)
+
+
 def clean_events_with_arrival(spark: SparkSession, base: str, distinct_rows: bool = False,
                               whole_seconds: bool = True) -> DataFrame:
     """Clean events plus ``arrival`` (meta.dt as ISO-8601, null when unreadable)."""
@@ -189,13 +207,13 @@ def domain_page_count_all(spark: SparkSession, base: str) -> DataFrame:
 
 def pages_by_users_in_range(spark: SparkSession, base: str, start: str = DEFAULT_FROM, end: str = DEFAULT_TO,
                             inclusive_end: bool = False) -> DataFrame:
-    return lookups.pages_by_users_in_range(tables.pages_by_date(clean_events(spark, base)), start, end,
-                                           inclusive_end)
+    events = clean_events_between(spark, base, start, end, inclusive_end)
+    return lookups.pages_by_users_in_range(tables.pages_by_date(events), start, end, inclusive_end)
 
 
 def time_range_filter(spark: SparkSession, base: str, start: str = DEFAULT_FROM,
                       end: str = DEFAULT_TO) -> DataFrame:
-    return lookups.time_range_filter(clean_events(spark, base), start, end)
+    return clean_events_between(spark, base, start, end)
 
 
 def lookup_batch_user_pages(spark: SparkSession, base: str) -> DataFrame:
@@ -222,28 +240,37 @@ def _pages_by_date(spark: SparkSession, base: str) -> DataFrame:
     return tables.pages_by_date(clean_events(spark, base))
 
 
+def _window_domain_stats(spark: SparkSession, base: str, as_of: str) -> DataFrame:
+    """The creation log restricted to the window; its key holds created_at, so filtering first is exact."""
+    return tables.domain_stats(window_events(spark, base, as_of))
+
+
+def _window_pages_by_date(spark: SparkSession, base: str, as_of: str) -> DataFrame:
+    return tables.pages_by_date(window_events(spark, base, as_of))
+
+
 def report_window_filter(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return reports.window_rows(_domain_stats(spark, base), as_of)
+    return reports.window_rows(_window_domain_stats(spark, base, as_of), as_of)
 
 
 def hourly_domain_stats(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return reports.hourly_domain_stats(_domain_stats(spark, base), as_of)
+    return reports.hourly_domain_stats(_window_domain_stats(spark, base, as_of), as_of)
 
 
 def domain_totals_by_first_hour(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return reports.domain_totals_by_first_hour(_domain_stats(spark, base), as_of)
+    return reports.domain_totals_by_first_hour(_window_domain_stats(spark, base, as_of), as_of)
 
 
 def bot_pages_by_domain(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return reports.bot_pages_by_domain(_domain_stats(spark, base), as_of)
+    return reports.bot_pages_by_domain(_window_domain_stats(spark, base, as_of), as_of)
 
 
 def user_activity(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return reports.user_activity(_pages_by_date(spark, base), as_of)
+    return reports.user_activity(_window_pages_by_date(spark, base, as_of), as_of)
 
 
 def top_users(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF, k: int = 20) -> DataFrame:
-    return reports.top_users(_pages_by_date(spark, base), as_of, k)
+    return reports.top_users(_window_pages_by_date(spark, base, as_of), as_of, k)
 
 
 def domain_list_doc(spark: SparkSession, base: str) -> DataFrame:
@@ -251,15 +278,15 @@ def domain_list_doc(spark: SparkSession, base: str) -> DataFrame:
 
 
 def hourly_domain_stats_doc(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return reports.hourly_domain_stats_doc(_domain_stats(spark, base), as_of)
+    return reports.hourly_domain_stats_doc(_window_domain_stats(spark, base, as_of), as_of)
 
 
 def bot_stats_doc(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return reports.bot_stats_doc(_domain_stats(spark, base), as_of)
+    return reports.bot_stats_doc(_window_domain_stats(spark, base, as_of), as_of)
 
 
 def top_users_doc(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return reports.top_users_doc(_pages_by_date(spark, base), as_of)
+    return reports.top_users_doc(_window_pages_by_date(spark, base, as_of), as_of)
 
 
 def rolling_domain_stats(spark: SparkSession, base: str) -> DataFrame:
@@ -425,7 +452,7 @@ def lookup_batch_users_in_range(spark: SparkSession, base: str) -> DataFrame:
 
 def report_refresh(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     snapshots = refresh.SnapshotStore(spark, new_run_dir(spark, "reports"))
-    events = clean_events(spark, base)
+    events = window_events(spark, base, as_of)
     return refresh.refresh_reports(snapshots, tables.domain_stats(events), tables.pages_by_date(events), as_of)
 
 
@@ -434,7 +461,7 @@ def report_snapshot_roundtrip(spark: SparkSession, base: str, as_of: str = DEFAU
     empty = snapshots.read("domain_stats")
     if not empty.isEmpty():
         raise AssertionError("a snapshot never written must read as empty")
-    snapshots.replace("domain_stats", reports.hourly_domain_stats_doc(_domain_stats(spark, base), as_of))
+    snapshots.replace("domain_stats", reports.hourly_domain_stats_doc(_window_domain_stats(spark, base, as_of), as_of))
     return snapshots.read("domain_stats")
 
 

@@ -149,9 +149,15 @@ def lookup_users_in_range(ranges: DataFrame, pages_by_date: DataFrame) -> DataFr
     """
     secs = F.unix_seconds(F.col("created_at"))
     rows = pages_by_date.select("user_id", "created_at", "page_id", "user_text",
-                                F.floor(secs / 86400).alias("day"), F.floor(secs / 3600).alias("hour"))
-    first_hour = rows.agg(F.min("hour")).scalar()
-    last_hour = rows.agg(F.max("hour")).scalar()
+                                F.floor(secs / 3600).alias("hour"))
+    first = F.min(F.struct("created_at", "page_id", "user_text")).alias("first")
+    # One pass builds the hour rollup; the day rollup and the span of hours
+    # holding data are derived from it, not from the rows again.
+    by_hour = rows.groupBy("user_id", "hour").agg(F.count(F.lit(1)).alias("n"), first)
+    by_day = by_hour.groupBy("user_id", F.floor(F.col("hour") / 24).alias("day")).agg(
+        F.sum("n").alias("n"), F.min("first").alias("first"))
+    span = by_hour.agg(F.struct(F.min("hour").alias("lo"), F.max("hour").alias("hi"))).scalar()
+    first_hour, last_hour = span.getField("lo"), span.getField("hi")
 
     lo_s, hi_s = F.unix_seconds(F.col("lo")), F.unix_seconds(F.col("hi"))
     h0, h1 = F.ceil(lo_s / 3600), F.floor(hi_s / 3600)
@@ -176,10 +182,6 @@ def lookup_users_in_range(ranges: DataFrame, pages_by_date: DataFrame) -> DataFr
     plan = valid.select("req_id", "lo", "hi", whole_days.alias("days"), whole_hours.alias("hours"),
                         edge_hours.alias("edges"))
 
-    first = F.min(F.struct("created_at", "page_id", "user_text")).alias("first")
-    by_day = rows.groupBy("user_id", "day").agg(F.count(F.lit(1)).alias("n"), first)
-    by_hour = rows.groupBy("user_id", "hour").agg(F.count(F.lit(1)).alias("n"), first)
-
     from_days = (plan.select("req_id", F.explode("days").alias("day"))
                  .join(by_day, "day").select("req_id", "user_id", "n", "first"))
     from_hours = (plan.select("req_id", F.explode("hours").alias("hour"))
