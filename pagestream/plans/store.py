@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 from pagestream.operators import tables
 from pagestream.session import path_exists, shared_dir
 
-# Hash buckets of the key-partitioned tables. Size it so a bucket holds a few hundred
-# MB to a GB at the target scale; the default suits a single machine.
+# Hash buckets of the key-partitioned tables, and files written per storage
+# partition. Size them so a file holds a few hundred MB at the target scale; the
+# defaults suit a single machine.
 BUCKETS = 16
+FILES_PER_PARTITION = 2
 PARTITION_COLUMN = "part"
 
 # How each table is resolved when existing rows meet new ones.
@@ -65,10 +67,12 @@ def project(table: str, events: DataFrame) -> DataFrame:
 class KeyedTableStore:
     """The five keyed tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS,
+                 files_per_partition: int = FILES_PER_PARTITION):
         self.spark = spark
         self.root = root.rstrip("/")
         self.buckets = buckets
+        self.files_per_partition = files_per_partition
         shared_dir(spark)
 
     def path(self, table: str) -> str:
@@ -84,11 +88,14 @@ class KeyedTableStore:
         return self.spark.read.parquet(self.path(table))
 
     def _write(self, table: str, rows: DataFrame, dynamic: bool) -> None:
+        key = tables.TABLE_KEYS[table]
         laid_out = rows.withColumn(PARTITION_COLUMN, partition_of(table, self.buckets))
-        # Cluster by partition so each task writes few files, and sort by key
-        # inside files so lookups can skip row groups by min/max.
-        laid_out = laid_out.repartition(PARTITION_COLUMN).sortWithinPartitions(
-            PARTITION_COLUMN, *tables.TABLE_KEYS[table])
+        # Each storage partition is spread over a fixed number of tasks (a second
+        # hash of the key), so a busy day or bucket is written in parallel into a
+        # bounded number of files; rows are sorted by key inside each file so
+        # lookups can skip row groups by min/max.
+        spread = F.pmod(F.xxhash64(*[F.col(k) for k in key], F.lit("file")), F.lit(self.files_per_partition))
+        laid_out = laid_out.repartition(PARTITION_COLUMN, spread).sortWithinPartitions(PARTITION_COLUMN, *key)
         writer = laid_out.write.mode("overwrite").partitionBy(PARTITION_COLUMN)
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")

@@ -7,7 +7,7 @@ values again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,40 +19,37 @@ LATE_ALLOWANCE_HOURS = 1
 
 
 class UpsertSink:
-    """A small result table replaced key by key from update-mode micro-batches.
+    """A result table kept current from update-mode micro-batches, key by key.
 
-    Values only grow, so the greatest value per key wins; that makes a
-    re-run batch harmless. The table is small (one row per key), and is
-    rewritten per batch through a version folder named by batch id.
+    Values only grow, so the greatest value per key wins, which makes a re-run
+    batch harmless. Rows are partitioned by a hash bucket of the key and a
+    batch rewrites only the buckets it touches.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: list[str], value: str):
+    def __init__(self, spark: SparkSession, root: str, key: list[str], value: str, buckets: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
         self.value = value
+        self.buckets = buckets
 
-    def _latest(self) -> str | None:
-        if not path_exists(self.spark, f"{self.root}/LATEST"):
-            return None
-        return self.spark.read.text(f"{self.root}/LATEST").first()[0]
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets))
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        current = self._latest()
-        rows = batch.select(*self.key, self.value)
-        if current is not None:
-            rows = rows.unionByName(self.spark.read.parquet(current).select(*self.key, self.value))
-        merged = rows.groupBy(*self.key).agg(F.max(self.value).alias(self.value))
-        target = f"{self.root}/batch={batch_id}"
-        merged.write.mode("overwrite").parquet(target)
-        self.spark.createDataFrame([(target,)], "value STRING").coalesce(1).write.mode("overwrite").text(
-            f"{self.root}/LATEST")
+        rows = batch.select(*self.key, self.value).withColumn("bucket", self._bucket())
+        if path_exists(self.spark, self.root):
+            touched = rows.select("bucket").distinct()
+            current = self.spark.read.parquet(self.root).join(touched, "bucket", "left_semi")
+            rows = rows.unionByName(current.select(*self.key, self.value, "bucket"))
+        merged = rows.groupBy("bucket", *self.key).agg(F.max(self.value).alias(self.value))
+        (merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(self.root))
 
     def read(self) -> DataFrame:
-        current = self._latest()
-        if current is None:
+        if not path_exists(self.spark, self.root):
             raise FileNotFoundError(f"no results under {self.root}")
-        return self.spark.read.parquet(current)
+        return self.spark.read.parquet(self.root).select(*self.key, self.value)
 
 
 def _run(df: DataFrame, sink, checkpoint: str, mode: str, available_now: bool) -> StreamingQuery:
