@@ -392,10 +392,12 @@ def bot_account_classifier(spark: SparkSession, base: str) -> DataFrame:
 # Jobs that store tables
 # ---------------------------------------------------------------------------
 
-def feed_ingest_batch(spark: SparkSession, base: str) -> DataFrame:
-    """Ingest the captured feed: clean events plus the five keyed tables, run twice to show idempotence."""
-    out = new_run_dir(spark, "feed-ingest")
-    ingest.ingest_messages(spark, messages(spark, base), out)
+def feed_ingest_batch(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Ingest the captured feed into ``out``: clean events plus the five keyed tables.
+
+    Running it again on the same input and folder changes no table.
+    """
+    out = out or new_run_dir(spark, "feed-ingest")
     return ingest.ingest_messages(spark, messages(spark, base), out)
 
 
@@ -423,14 +425,16 @@ def append_then_compact(spark: SparkSession, base: str) -> DataFrame:
 
 
 def page_store_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """Merge archived events into the page store; the merge is applied twice to show idempotence."""
+    """Merge archived events into the page store, written as the new version of the store."""
     out = new_run_dir(spark, "page-store")
     stored = spark.read.parquet(table_path(base, "page_store"))
-    events = clean_events(spark, base)
-    ingest.upsert_page_store(stored, events).write.mode("overwrite").parquet(f"{out}/v1")
-    again = ingest.upsert_page_store(spark.read.parquet(f"{out}/v1"), events)
-    again.write.mode("overwrite").parquet(f"{out}/v2")
-    return spark.read.parquet(f"{out}/v2")
+    ingest.upsert_page_store(stored, clean_events(spark, base)).write.mode("overwrite").parquet(f"{out}/store")
+    return spark.read.parquet(f"{out}/store")
+
+
+def domain_page_list(spark: SparkSession, base: str, domain: str = DEFAULT_DOMAIN) -> DataFrame:
+    """The pages of one domain with their latest titles, by page id."""
+    return lookups.domain_page_list(tables.pages_by_id(clean_events(spark, base)), domain)
 
 
 def keyed_table_scan(spark: SparkSession, base: str, domain: str = DEFAULT_DOMAIN,
@@ -509,8 +513,9 @@ def _archive_stream(spark: SparkSession, base: str, out: str) -> DataFrame:
     return parse.archive_clean_events(stream, keep=[arrival.alias("arrival")])
 
 
-def feed_ingest_stream(spark: SparkSession, base: str) -> DataFrame:
-    out = new_run_dir(spark, "ingest-stream")
+def feed_ingest_stream(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Stream the captured feed into clean events per batch and the five keyed tables under ``out/sink``."""
+    out = out or new_run_dir(spark, "ingest-stream")
     source = _feed_stream(spark, base, out)
     job = stream_ingest.FeedIngest(spark, f"{out}/sink", f"{out}/checkpoint")
     job.start(source()).awaitTermination()
@@ -533,8 +538,9 @@ def stream_parse_quarantine(spark: SparkSession, base: str) -> DataFrame:
     return job.quarantined().select("topic", "partition", "offset", "reason", "line")
 
 
-def stream_restart_resume(spark: SparkSession, base: str) -> DataFrame:
-    out = new_run_dir(spark, "restart")
+def stream_restart_resume(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The ingest stream stopped, crashed after a write and restarted from its checkpoint until drained."""
+    out = out or new_run_dir(spark, "restart")
     source = _feed_stream(spark, base, out)
     job = stream_ingest.FeedIngest(spark, f"{out}/sink", f"{out}/checkpoint")
     stream_ingest.run_with_restarts(job, source)

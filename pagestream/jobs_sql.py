@@ -277,3 +277,5 @@ SELECT user_id, count(*) AS pages,
        (SELECT first(c.user_text ORDER BY c.created_at DESC, c.page_id DESC, c.user_text DESC)
         FROM clean c WHERE c.user_id = p.user_id) AS last_name
 FROM pages_by_date p GROUP BY user_id"""
+DOMAIN_PAGE_LIST_SQL = _CLEAN + """
+SELECT page_id, page_title FROM pages_by_id WHERE domain = 'data.wikifolio.example' ORDER BY page_id"""

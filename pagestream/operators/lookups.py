@@ -38,6 +38,12 @@ def domain_page_count(domain_pages: DataFrame, domain: str) -> DataFrame:
         F.lit(domain).alias("domain"), "number_of_pages")
 
 
+def domain_page_list(pages_by_id: DataFrame, domain: str) -> DataFrame:
+    """The pages ever created on ``domain`` with their latest titles, by ascending page id."""
+    return (pages_by_id.where(F.col("domain") == F.lit(domain))
+            .select("page_id", "page_title").orderBy("page_id"))
+
+
 def domain_page_count_all(domain_pages: DataFrame) -> DataFrame:
     """Distinct pages of every domain at once."""
     return domain_pages.groupBy("domain").agg(F.count(F.lit(1)).alias("number_of_pages"))

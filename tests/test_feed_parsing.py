@@ -7,6 +7,8 @@ import collections
 import pytest
 
 from pagestream import jobs
+from pagestream.operators import parse, tables
+from pagestream.plans.store import KeyedTableStore, project
 from tests import feed_reference as ref
 from tests.compare import norm
 
@@ -118,16 +120,29 @@ def test_feed_line_scan_cap(spark, feed):
     assert jobs.feed_line_scan(spark, base, cap=0).count() == len(msgs)
 
 
-def test_feed_ingest_batch_is_idempotent_and_complete(spark, feed):
+def test_feed_ingest_batch_is_idempotent_and_complete(spark, feed, scratch_dir):
     base, msgs = feed
-    got = jobs.feed_ingest_batch(spark, base).collect()
+    out = f"{scratch_dir}/ingest"
+    got = jobs.feed_ingest_batch(spark, base, out).collect()
     assert _multiset(got) == _multiset(_clean_rows(msgs))
+    store = KeyedTableStore(spark, f"{out}/tables")
+    first = {t: _multiset(store.read(t).collect()) for t in tables.TABLE_NAMES}
+    again = jobs.feed_ingest_batch(spark, base, out).collect()
+    assert _multiset(again) == _multiset(got)
+    assert {t: _multiset(store.read(t).collect()) for t in tables.TABLE_NAMES} == first
+    events = parse.feed_clean_events(jobs.messages(spark, base))
+    for t in tables.TABLE_NAMES:
+        assert first[t] == _multiset(project(t, events).collect())
 
 
 @pytest.mark.parametrize("job", [jobs.feed_ingest_stream, jobs.stream_restart_resume])
-def test_stream_ingest_equals_batch(spark, feed, job):
+def test_stream_ingest_equals_batch(spark, feed, job, scratch_dir):
     base, msgs = feed
-    assert _multiset(job(spark, base).collect()) == _multiset(_clean_rows(msgs))
+    assert _multiset(job(spark, base, scratch_dir).collect()) == _multiset(_clean_rows(msgs))
+    store = KeyedTableStore(spark, f"{scratch_dir}/sink/tables")
+    events = parse.feed_clean_events(jobs.messages(spark, base))
+    for t in tables.TABLE_NAMES:
+        assert _multiset(store.read(t).collect()) == _multiset(project(t, events).collect())
 
 
 def test_stream_clean_event_archive(spark, feed):

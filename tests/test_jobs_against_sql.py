@@ -63,6 +63,7 @@ CASES = [
     (jobs.stream_replay_late, jobs_sql.TABLE_DOMAIN_STATS_SQL),
     (jobs.stream_bot_pages_by_domain, jobs_sql.STREAM_BOT_PAGES_BY_DOMAIN_SQL),
     (jobs.stream_user_page_counts, jobs_sql.STREAM_USER_PAGE_COUNTS_SQL),
+    (jobs.domain_page_list, jobs_sql.DOMAIN_PAGE_LIST_SQL),
 ]
 
 # Slow (24 sequential merges of five tables); run on one folder only.
