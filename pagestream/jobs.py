@@ -542,7 +542,7 @@ def stream_restart_resume(spark: SparkSession, base: str, out: str | None = None
     """The ingest stream stopped, crashed after a write and restarted from its checkpoint until drained."""
     out = out or new_run_dir(spark, "restart")
     source = _feed_stream(spark, base, out)
-    job = stream_ingest.FeedIngest(spark, f"{out}/sink", f"{out}/checkpoint")
+    job = stream_ingest.FeedIngest(spark, f"{out}/sink", f"{out}/checkpoint", compact_every=3)
     stream_ingest.run_with_restarts(job, source)
     return job.events().drop("batch_id")
 

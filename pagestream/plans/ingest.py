@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pagestream.functions.columns import iso_instant
 from pagestream.operators import parse, tables
 from pagestream.plans.store import KeyedTableStore, project
-from pagestream.session import path_exists, shared_dir
+from pagestream.session import read_text_file, shared_dir, write_text_file
 
 
 def ingest_messages(spark: SparkSession, messages: DataFrame, out_root: str) -> DataFrame:
@@ -38,17 +38,12 @@ def quarantine_messages(spark: SparkSession, messages: DataFrame, out_root: str)
 
 
 def _current_generation(spark: SparkSession, root: str) -> str | None:
-    pointer = f"{root}/CURRENT"
-    if not path_exists(spark, pointer):
-        return None
-    rows = spark.read.text(pointer).collect()
-    return rows[0][0].strip() if rows else None
+    return read_text_file(spark, f"{root}/CURRENT")
 
 
 def publish_generation(spark: SparkSession, root: str, generation: str) -> None:
     """Point readers at ``generation`` by rewriting the small CURRENT marker."""
-    spark.createDataFrame([(generation,)], "value STRING").coalesce(1).write.mode("overwrite").text(
-        f"{root}/CURRENT")
+    write_text_file(spark, f"{root}/CURRENT", generation)
 
 
 def rebuild_tables(spark: SparkSession, events: DataFrame, root: str) -> KeyedTableStore:
@@ -107,7 +102,7 @@ def merge_in_sequence(spark: SparkSession, archive: DataFrame, k: int, root: str
     store = KeyedTableStore(spark, f"{root}/merged")
     for b in range(k):
         batch = staged.where(F.col("batch") == F.lit(b)).drop("batch")
-        store.merge(parse.archive_clean_events(batch))
+        store.merge(parse.archive_clean_events(batch), seq=b)
     if verify:
         events = parse.archive_clean_events(staged.drop("batch"))
         for name in tables.TABLE_NAMES:

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from pagestream.operators import reports
 from pagestream.schemas import BOT_DOC, HOURLY_DOC, TOP_USERS_DOC
-from pagestream.session import path_exists
+from pagestream.session import read_text_file, write_text_file
 
 SNAPSHOT_SCHEMAS: dict[str, T.StructType] = {
     "domain_stats": HOURLY_DOC,
@@ -38,10 +38,7 @@ class SnapshotStore:
         return f"{self.root}/{report}/CURRENT"
 
     def _current_version(self, report: str) -> str | None:
-        if not path_exists(self.spark, self._marker(report)):
-            return None
-        rows = self.spark.read.text(self._marker(report)).collect()
-        return rows[0][0].strip() if rows else None
+        return read_text_file(self.spark, self._marker(report))
 
     def stage(self, report: str, doc: DataFrame) -> str:
         version = f"v-{uuid.uuid4().hex[:12]}"
@@ -49,8 +46,7 @@ class SnapshotStore:
         return version
 
     def publish(self, report: str, version: str) -> None:
-        self.spark.createDataFrame([(version,)], "value STRING").coalesce(1).write.mode("overwrite").text(
-            self._marker(report))
+        write_text_file(self.spark, self._marker(report), version)
 
     def replace(self, report: str, doc: DataFrame) -> None:
         self.publish(report, self.stage(report, doc))

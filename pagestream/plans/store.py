@@ -3,11 +3,16 @@
 Parquet has no primary keys, so each table is laid out so that a key always
 lands in the same partition: the user/page tables are partitioned by a hash
 bucket of their key, the two time-keyed tables by the UTC date of the event.
-A merge reads only the partitions a batch touches, resolves each key with
-the table's last-write-wins rule, and rewrites just those partitions through
-dynamic partition overwrite. Because the winner is the greatest version and
-not the last arrival, merging batches in any order, or merging one twice,
-gives the same table as a one-shot build.
+
+A merge appends the batch's rows, already resolved per key, as a delta
+numbered by its sequence (the micro-batch id in a stream). Readers resolve
+the base plus the pending deltas, but only in the partitions those deltas
+touch. Every ``compact_every`` deltas, the touched partitions of the base are
+rewritten with the deltas folded in (dynamic partition overwrite) and a
+marker records the last sequence folded in. Because the winner is the
+greatest version and not the last arrival, merging batches in any order, or
+merging one twice, gives the same table as a one-shot build; and rewriting a
+delta or repeating a compaction after a crash changes nothing.
 """
 
 from __future__ import annotations
@@ -19,13 +24,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagestream.operators import tables
-from pagestream.session import path_exists, shared_dir
+from pagestream.session import list_names, path_exists, read_text_file, shared_dir, write_text_file
 
 # Hash buckets of the key-partitioned tables, and files written per storage
 # partition. Size them so a file holds a few hundred MB at the target scale; the
 # defaults suit a single machine.
 BUCKETS = 16
 FILES_PER_PARTITION = 2
+# Deltas kept before they are folded into the base; 1 folds every batch at once.
+COMPACT_EVERY = 1
 PARTITION_COLUMN = "part"
 
 # How each table is resolved when existing rows meet new ones.
@@ -65,29 +72,74 @@ def project(table: str, events: DataFrame) -> DataFrame:
 
 
 class KeyedTableStore:
-    """The five keyed tables under one root folder."""
+    """The five keyed tables under one root folder: a base and pending deltas per table."""
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS,
-                 files_per_partition: int = FILES_PER_PARTITION):
+                 files_per_partition: int = FILES_PER_PARTITION, compact_every: int = COMPACT_EVERY):
         self.spark = spark
         self.root = root.rstrip("/")
         self.buckets = buckets
         self.files_per_partition = files_per_partition
+        self.compact_every = max(1, compact_every)
         shared_dir(spark)
 
+    # -- layout ------------------------------------------------------------
+
     def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+        return f"{self.root}/{table}/base"
+
+    def _delta_path(self, table: str, seq: int) -> str:
+        return f"{self.root}/{table}/deltas/seq={seq:09d}"
+
+    def _marker(self, table: str) -> str:
+        return f"{self.root}/{table}/compacted_upto"
+
+    def _folded_upto(self, table: str) -> int:
+        text = read_text_file(self.spark, self._marker(table))
+        return int(text) if text else -1
+
+    def _delta_seqs(self, table: str) -> list[int]:
+        names = list_names(self.spark, f"{self.root}/{table}/deltas")
+        return sorted(int(n.split("=")[1]) for n in names if n.startswith("seq="))
+
+    def _pending(self, table: str) -> list[int]:
+        upto = self._folded_upto(table)
+        return [s for s in self._delta_seqs(table) if s > upto]
 
     def exists(self, table: str) -> bool:
-        return path_exists(self.spark, self.path(table) + "/_SUCCESS")
+        return path_exists(self.spark, self.path(table) + "/_SUCCESS") or bool(self._delta_seqs(table))
 
-    def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table)).select(*_COLUMNS[table])
+    # -- reading -----------------------------------------------------------
 
-    def read_with_partition(self, table: str) -> DataFrame:
+    def _base(self, table: str) -> DataFrame | None:
+        if not path_exists(self.spark, self.path(table) + "/_SUCCESS"):
+            return None
         return self.spark.read.parquet(self.path(table))
 
-    def _write(self, table: str, rows: DataFrame, dynamic: bool) -> None:
+    def _deltas(self, table: str, seqs: list[int]) -> DataFrame:
+        return self.spark.read.parquet(*[self._delta_path(table, s) for s in seqs])
+
+    def read_with_partition(self, table: str) -> DataFrame:
+        """The current table with its storage partition column, deltas resolved where they apply."""
+        base, pending = self._base(table), self._pending(table)
+        if not pending:
+            return base
+        deltas = self._deltas(table, pending)
+        cols = _COLUMNS[table] + [PARTITION_COLUMN]
+        if base is None:
+            return resolve(table, deltas).withColumn(PARTITION_COLUMN, partition_of(table, self.buckets))
+        touched = deltas.select(PARTITION_COLUMN).distinct()
+        untouched = base.join(touched, PARTITION_COLUMN, "left_anti").select(*cols)
+        changed = resolve(table, base.join(touched, PARTITION_COLUMN, "left_semi").select(*cols)
+                          .unionByName(deltas.select(*cols)))
+        return untouched.unionByName(changed.withColumn(PARTITION_COLUMN, partition_of(table, self.buckets)))
+
+    def read(self, table: str) -> DataFrame:
+        return self.read_with_partition(table).select(*_COLUMNS[table])
+
+    # -- writing -----------------------------------------------------------
+
+    def _write(self, table: str, rows: DataFrame, path: str, dynamic: bool) -> None:
         key = tables.TABLE_KEYS[table]
         laid_out = rows.withColumn(PARTITION_COLUMN, partition_of(table, self.buckets))
         # Each storage partition is spread over a fixed number of tasks (a second
@@ -99,7 +151,7 @@ class KeyedTableStore:
         writer = laid_out.write.mode("overwrite").partitionBy(PARTITION_COLUMN)
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(table))
+        writer.parquet(path)
 
     def _each(self, work, names: list[str] | None) -> None:
         """Run ``work(table)`` for every table; the tables are independent, so their
@@ -111,28 +163,48 @@ class KeyedTableStore:
 
     def build(self, events: DataFrame, names: list[str] | None = None) -> None:
         """Write tables from scratch from all clean events."""
-        self._each(lambda table: self._write(table, project(table, events), dynamic=False), names)
-
-    def merge(self, events: DataFrame, names: list[str] | None = None) -> None:
-        """Merge one batch of clean events into every table, rewriting only touched partitions."""
+        def one(table: str) -> None:
+            self._write(table, project(table, events), self.path(table), dynamic=False)
+            upto = max(self._delta_seqs(table), default=-1)
+            write_text_file(self.spark, self._marker(table), str(upto))
+        self._each(one, names)
+
+    def next_seq(self) -> int:
+        return 1 + max([max(self._delta_seqs(t), default=-1) for t in tables.TABLE_NAMES])
+
+    def merge(self, events: DataFrame, names: list[str] | None = None, seq: int | None = None) -> None:
+        """Merge one batch of clean events into every table as delta ``seq`` (next free one if omitted)."""
+        seq = self.next_seq() if seq is None else seq
         batch = events.persist()
         try:
-            self._each(lambda table: self._merge_one(table, batch), names)
+            self._each(lambda table: self._merge_one(table, batch, seq), names)
         finally:
             batch.unpersist()
 
-    def _merge_one(self, table: str, batch: DataFrame) -> None:
-        new_rows = project(table, batch).withColumn(PARTITION_COLUMN, partition_of(table, self.buckets))
-        if not self.exists(table):
-            self._write(table, new_rows.drop(PARTITION_COLUMN), dynamic=False)
+    def _merge_one(self, table: str, batch: DataFrame, seq: int) -> None:
+        project(table, batch).withColumn(PARTITION_COLUMN, partition_of(table, self.buckets)).write.mode(
+            "overwrite").parquet(self._delta_path(table, seq))
+        if len(self._pending(table)) >= self.compact_every:
+            self.compact(table)
+
+    def compact(self, table: str) -> None:
+        """Fold the pending deltas into the base, rewriting only the partitions they touch."""
+        pending = self._pending(table)
+        if not pending:
             return
-        touched = new_rows.select(PARTITION_COLUMN).distinct()
-        current = self.read_with_partition(table).join(touched, PARTITION_COLUMN, "left_semi")
-        merged = resolve(table, current.select(*_COLUMNS[table]).unionByName(
-            new_rows.select(*_COLUMNS[table])))
-        # Dynamic overwrite stages the new files and swaps the touched
-        # partitions at commit, after every task has read the old ones.
-        self._write(table, merged, dynamic=True)
+        deltas = self._deltas(table, pending)
+        cols = _COLUMNS[table]
+        base = self._base(table)
+        if base is None:
+            self._write(table, resolve(table, deltas.select(*cols)), self.path(table), dynamic=False)
+        else:
+            touched = deltas.select(PARTITION_COLUMN).distinct()
+            current = base.join(touched, PARTITION_COLUMN, "left_semi").select(*cols)
+            merged = resolve(table, current.unionByName(deltas.select(*cols)))
+            # Dynamic overwrite stages the new files and swaps the touched
+            # partitions at commit, after every task has read the old ones.
+            self._write(table, merged, self.path(table), dynamic=True)
+        write_text_file(self.spark, self._marker(table), str(max(pending)))
 
     def row_counts(self, names: list[str] | None = None) -> DataFrame:
         counts = None

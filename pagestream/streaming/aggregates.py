@@ -143,7 +143,7 @@ def user_counts_result(totals: UpsertSink, names: UpsertSink) -> DataFrame:
 def merge_domain_stats(store: KeyedTableStore):
     """A ``foreachBatch`` function merging each batch's clean events into the creation log."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        store.merge(batch, names=["domain_stats"])
+        store.merge(batch, names=["domain_stats"], seq=batch_id)
     return merge
 
 
