@@ -25,10 +25,6 @@ from pagestream.schemas import PAGE_EVENT_COLUMNS, PAYLOAD_READ_DDL, PAYLOAD_TEX
 DATA_PREFIX = "data: "
 MESSAGE_ID = ["topic", "partition", "offset"]
 
-# Reasons a candidate event line is set aside, in the order they are tested.
-REJECT_REASONS = ["prefix", "json", "field", "time"]
-
-
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset): a repeated delivery is a copy."""
     return messages.dropDuplicates(MESSAGE_ID)

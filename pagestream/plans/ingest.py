@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pagestream.functions.columns import iso_instant
 from pagestream.operators import parse, tables
 from pagestream.plans.store import KeyedTableStore, project
+from pagestream.schemas import PAGE_EVENT
 from pagestream.session import read_text_file, shared_dir, write_text_file
 
 
@@ -23,7 +24,7 @@ def ingest_messages(spark: SparkSession, messages: DataFrame, out_root: str) ->
     shared_dir(spark)
     events_path = f"{out_root}/clean_events"
     parse.feed_clean_events(messages).write.mode("overwrite").parquet(events_path)
-    events = spark.read.parquet(events_path)
+    events = spark.read.schema(PAGE_EVENT).parquet(events_path)
     KeyedTableStore(spark, f"{out_root}/tables").merge(events)
     return events
 

@@ -55,21 +55,6 @@ PAYLOAD_TEXT_FIELDS = {
     "page_title": "page_title VARIANT",
 }
 
-PAYLOAD = T.StructType([
-    T.StructField("meta", T.StructType([
-        T.StructField("domain", T.StringType()),
-        T.StructField("request_id", T.StringType()),
-    ])),
-    T.StructField("performer", T.StructType([
-        T.StructField("user_text", T.StringType()),
-        T.StructField("user_is_bot", T.BooleanType()),
-        T.StructField("user_id", T.IntegerType()),
-    ])),
-    T.StructField("dt", T.StringType()),
-    T.StructField("page_id", T.IntegerType()),
-    T.StructField("page_title", T.StringType()),
-])
-
 # The clean, flat page event: no nulls once cleaned.
 PAGE_EVENT_COLUMNS = [
     "domain", "request_id", "user_id", "user_text", "user_is_bot",

@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from pagestream.schemas import ARCHIVED_EVENT, FEED_MESSAGE
 
 
 def table_path(base: str, name: str) -> str:
-    """Location of a named Parquet table under ``base`` (file or folder)."""
-    single = os.path.join(base, f"{name}.parquet")
-    return single
+    """Location of a named Parquet table (file or folder) under ``base``."""
+    return f"{base.rstrip('/')}/{name}.parquet"
 
 
 def read_feed_messages(spark: SparkSession, path: str) -> DataFrame:
@@ -24,6 +21,3 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The archive of received page-creation payloads."""
     return spark.read.schema(ARCHIVED_EVENT).parquet(path)
 
-
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(base, name))
