@@ -92,18 +92,21 @@ def stage_batches(spark: SparkSession, archive: DataFrame, k: int, path: str) ->
 
 
 def merge_in_sequence(spark: SparkSession, archive: DataFrame, k: int, root: str,
-                      verify: bool = True) -> KeyedTableStore:
+                      verify: bool = True, compact_every: int = 6) -> KeyedTableStore:
     """Merge the archive into the five tables batch by batch, in arrival order.
 
-    With ``verify`` the final tables are compared with a one-shot build and a
-    difference raises.
+    Each batch becomes a delta of every table before the next is merged;
+    deltas are folded into the base every ``compact_every`` batches and once
+    more at the end. With ``verify`` the final tables are compared with a
+    one-shot build and a difference raises.
     """
     shared_dir(spark)
     staged = stage_batches(spark, archive, k, f"{root}/staged")
-    store = KeyedTableStore(spark, f"{root}/merged")
+    store = KeyedTableStore(spark, f"{root}/merged", compact_every=compact_every)
     for b in range(k):
         batch = staged.where(F.col("batch") == F.lit(b)).drop("batch")
         store.merge(parse.archive_clean_events(batch), seq=b)
+    store.compact_all()
     if verify:
         events = parse.archive_clean_events(staged.drop("batch"))
         for name in tables.TABLE_NAMES:

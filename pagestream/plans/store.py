@@ -206,6 +206,9 @@ class KeyedTableStore:
             self._write(table, merged, self.path(table), dynamic=True)
         write_text_file(self.spark, self._marker(table), str(max(pending)))
 
+    def compact_all(self, names: list[str] | None = None) -> None:
+        self._each(self.compact, names)
+
     def row_counts(self, names: list[str] | None = None) -> DataFrame:
         counts = None
         for table in names or tables.TABLE_NAMES:
