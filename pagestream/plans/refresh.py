@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pagestream.operators import reports
+from pagestream.plans.store import PARTITION_COLUMN, KeyedTableStore
 from pagestream.schemas import BOT_DOC, HOURLY_DOC, TOP_USERS_DOC
 from pagestream.session import read_text_file, write_text_file
 
@@ -93,3 +94,22 @@ def refresh_reports(snapshots: SnapshotStore, domain_stats: DataFrame, pages_by_
     top = snapshots.read("top_users").select(
         F.lit("top_users").alias("report"), "time_start", "time_end", F.size("users").cast("long").alias("items"))
     return hourly.unionByName(bots).unionByName(top)
+
+
+def window_from_store(store: KeyedTableStore, table: str, as_of: str | _dt.datetime) -> DataFrame:
+    """A date-partitioned keyed table restricted to the report window of ``as_of``.
+
+    The window's dates become a partition filter, so only one or two days of
+    the stored table are listed and read; the exact time test follows.
+    """
+    lo, hi = reports.report_window(as_of)
+    first, last = lo.strftime("%Y-%m-%d"), (hi - _dt.timedelta(microseconds=1)).strftime("%Y-%m-%d")
+    rows = store.read_with_partition(table).where(
+        (F.col(PARTITION_COLUMN) >= F.lit(first)) & (F.col(PARTITION_COLUMN) <= F.lit(last)))
+    return reports.window_rows(rows.drop(PARTITION_COLUMN), as_of)
+
+
+def refresh_from_store(snapshots: SnapshotStore, store: KeyedTableStore, as_of: str | _dt.datetime) -> DataFrame:
+    """Refresh the three reports from the stored keyed tables, reading only the window's dates."""
+    return refresh_reports(snapshots, window_from_store(store, "domain_stats", as_of),
+                           window_from_store(store, "pages_by_date", as_of), as_of)

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from pagestream import jobs
 from pagestream.operators import tables
+from pagestream.plans.refresh import SnapshotStore, refresh_from_store, window_from_store
 from pagestream.plans.store import KeyedTableStore, project
 from tests.compare import norm
+from tests.test_plans import plan_of
 
 
 def _multiset(df):
@@ -36,3 +38,13 @@ def test_out_of_order_batches_reruns_and_compaction(spark, data_root, scratch_di
         assert _multiset(store.read(t)) == _multiset(project(t, full))
         store.compact(t)
         assert _multiset(store.read(t)) == _multiset(project(t, full))
+
+
+def test_reports_from_the_store_equal_reports_from_the_archive(spark, data_root, scratch_dir):
+    base = f"{data_root}/sf0.01"
+    store = KeyedTableStore(spark, f"{scratch_dir}/tables")
+    store.build(jobs.clean_events(spark, base))
+    from_store = refresh_from_store(SnapshotStore(spark, f"{scratch_dir}/snap"), store, jobs.DEFAULT_AS_OF)
+    assert _multiset(from_store) == _multiset(jobs.report_refresh(spark, base))
+    plan = plan_of(window_from_store(store, "domain_stats", jobs.DEFAULT_AS_OF))
+    assert "PartitionFilters: [isnotnull(part" in plan and ">= 2026-03-09)" in plan
