@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagestream.functions.columns import as_int32, iso_instant, parse_utc
+from pagestream.operators.joins import skew_safe_join
 from pagestream.operators.reports import in_range
 
 
@@ -87,14 +88,14 @@ def requests_for(requests: DataFrame, endpoint: str) -> DataFrame:
 def lookup_user_pages(requests: DataFrame, user_pages: DataFrame) -> DataFrame:
     """Every 'pages of a user' request joined with that user's pages.
 
-    An id beyond 32 bits cannot match and is dropped before the join. The join
-    is a plain equi-join: adaptive execution broadcasts the request side when
-    its measured size is small and splits a hot user's partition otherwise.
+    An id beyond 32 bits cannot match and is dropped before the join. A user
+    owning a large share of all pages (a busy bot) is split over several join
+    tasks instead of landing in one.
     """
     reqs = (requests_for(requests, "user_pages")
             .select("req_id", as_int32("user_id").alias("user_id")).where(F.col("user_id").isNotNull()))
-    return reqs.join(user_pages.select("user_id", "page_id", "page_title"), "user_id").select(
-        "req_id", "page_id", "page_title")
+    pages = user_pages.select("user_id", "page_id", "page_title")
+    return skew_safe_join(reqs, pages, ["user_id"]).select("req_id", "page_id", "page_title")
 
 
 def first_domain_per_page(pages_by_id: DataFrame) -> DataFrame:
@@ -188,12 +189,13 @@ def lookup_users_in_range(ranges: DataFrame, pages_by_date: DataFrame) -> DataFr
     plan = valid.select("req_id", "lo", "hi", whole_days.alias("days"), whole_hours.alias("hours"),
                         edge_hours.alias("edges"))
 
-    from_days = (plan.select("req_id", F.explode("days").alias("day"))
-                 .join(by_day, "day").select("req_id", "user_id", "n", "first"))
-    from_hours = (plan.select("req_id", F.explode("hours").alias("hour"))
-                  .join(by_hour, "hour").select("req_id", "user_id", "n", "first"))
-    from_rows = (plan.select("req_id", "lo", "hi", F.explode("edges").alias("hour"))
-                 .join(rows, "hour")
+    # A burst hour or day can hold a large share of the rows; the joins split such buckets.
+    from_days = skew_safe_join(plan.select("req_id", F.explode("days").alias("day")), by_day, ["day"]).select(
+        "req_id", "user_id", "n", "first")
+    from_hours = skew_safe_join(plan.select("req_id", F.explode("hours").alias("hour")), by_hour,
+                                ["hour"]).select("req_id", "user_id", "n", "first")
+    from_rows = (skew_safe_join(plan.select("req_id", "lo", "hi", F.explode("edges").alias("hour")), rows,
+                                ["hour"])
                  .where((F.col("created_at") >= F.col("lo")) & (F.col("created_at") < F.col("hi")))
                  .select("req_id", "user_id", F.lit(1).cast("long").alias("n"),
                          F.struct("created_at", "page_id", "user_text").alias("first")))
