@@ -448,7 +448,7 @@ def keyed_table_scan(spark: SparkSession, base: str, domain: str = DEFAULT_DOMAI
 def lookup_batch_users_in_range(spark: SparkSession, base: str) -> DataFrame:
     """Answer every range request; malformed ones are written aside with their reason."""
     out = new_run_dir(spark, "range-lookups")
-    ranges = lookups.range_requests(lookup_log(spark, base)).persist()
+    ranges = lookups.range_requests(lookup_log(spark, base))
     ranges.where(F.col("reason").isNotNull()).select("req_id", "from_dt", "to_dt", "reason").write.mode(
         "overwrite").parquet(f"{out}/rejected")
     return lookups.lookup_users_in_range(ranges, _pages_by_date(spark, base))

@@ -117,72 +117,24 @@ def merge_in_sequence(spark: SparkSession, archive: DataFrame, k: int, root: str
     return store
 
 
-# ---------------------------------------------------------------------------
-# Deltas resolved on read, compacted now and then
-# ---------------------------------------------------------------------------
-
 PAGE_VERSION_COLUMNS = ["page_id", "domain", "page_title", "created_at"]
 
 
-class DeltaPageTable:
-    """The pages-by-id table as a compacted base plus appended deltas.
-
-    Each batch appends its rows as a delta; readers resolve the latest version
-    per (page_id, domain) over the base and the deltas not yet compacted.
-    Compaction writes a new base covering all deltas so far; the base folder
-    name records the first delta it does not cover.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.next_batch = 0
-        self.base_upto = 0
-
-    def append(self, events: DataFrame) -> None:
-        delta = events.select(*PAGE_VERSION_COLUMNS)
-        delta.write.mode("overwrite").parquet(f"{self.root}/deltas/batch={self.next_batch:06d}")
-        self.next_batch += 1
-
-    def _base(self) -> DataFrame | None:
-        if self.base_upto == 0:
-            return None
-        return self.spark.read.parquet(f"{self.root}/base/upto={self.base_upto:06d}")
-
-    def _pending(self) -> DataFrame | None:
-        if self.next_batch <= self.base_upto:
-            return None
-        paths = [f"{self.root}/deltas/batch={b:06d}" for b in range(self.base_upto, self.next_batch)]
-        return self.spark.read.parquet(*paths).select(*PAGE_VERSION_COLUMNS)
-
-    def read(self) -> DataFrame:
-        parts = [p for p in (self._base(), self._pending()) if p is not None]
-        if not parts:
-            return self.spark.createDataFrame([], "page_id INT, domain STRING, page_title STRING, "
-                                                  "created_at TIMESTAMP")
-        rows = parts[0]
-        for p in parts[1:]:
-            rows = rows.unionByName(p)
-        return tables.latest_by_key(rows, tables.PAGES_BY_ID_KEY, ["created_at", "page_title"]).select(
-            *PAGE_VERSION_COLUMNS)
-
-    def compact(self) -> None:
-        upto = self.next_batch
-        self.read().write.mode("overwrite").parquet(f"{self.root}/base/upto={upto:06d}")
-        self.base_upto = upto
-
-
 def append_then_compact(spark: SparkSession, archive: DataFrame, root: str, k: int = 24,
                         compact_every: int = 6) -> DataFrame:
-    """Append ``k`` arrival batches as deltas, compacting after every ``compact_every``-th."""
+    """Append ``k`` arrival batches to the page table as deltas, folding them in every ``compact_every``.
+
+    Reads between compactions resolve the latest version per (page_id,
+    domain) over the base and the pending deltas; the result is the table as
+    read after the last batch, whatever the compaction schedule.
+    """
+    shared_dir(spark)
     staged = stage_batches(spark, archive, k, f"{root}/staged")
-    table = DeltaPageTable(spark, f"{root}/pages_by_id")
+    store = KeyedTableStore(spark, f"{root}/tables", compact_every=compact_every)
     for b in range(k):
         batch = parse.archive_clean_events(staged.where(F.col("batch") == F.lit(b)).drop("batch"))
-        table.append(tables.pages_by_id(batch))
-        if (b + 1) % compact_every == 0:
-            table.compact()
-    return table.read()
+        store.merge(batch, names=["pages_by_id"], seq=b)
+    return store.read("pages_by_id").select(*PAGE_VERSION_COLUMNS)
 
 
 def upsert_page_store(store: DataFrame, events: DataFrame) -> DataFrame:
