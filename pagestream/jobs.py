@@ -51,7 +51,7 @@ def clean_events_between(spark: SparkSession, base: str, start, end, inclusive_e
 
     A conservative range test on the raw ``dt`` text is pushed into the
     Parquet scan, so row groups whose event times lie far outside the range
-    are skipped before any JSON-free parsing happens; the exact test follows.
+    are skipped before any row is parsed; the exact test on created_at follows.
     """
     lo, hi = lookups.checked_range(start, end)
     raw = archive(spark, base).where(dt_text_prefilter("dt", lo, hi))
@@ -133,10 +133,6 @@ def quarantine(spark: SparkSession, base: str) -> DataFrame:
     return parse.quarantine_lines(lines)
 
 
-def parse_quarantine_view(spark: SparkSession, base: str) -> DataFrame:
-    return quarantine(spark, base).select("topic", "partition", "offset", "reason", "line")
-
-
 def parse_reject_profile(spark: SparkSession, base: str) -> DataFrame:
     return audit.parse_reject_profile(quarantine(spark, base))
 

@@ -28,7 +28,7 @@ def floor_hour(value: _dt.datetime) -> _dt.datetime:
 
 def report_window(as_of: str | _dt.datetime, hours: int = REPORT_HOURS,
                   lag_hours: int = REPORT_LAG_HOURS) -> tuple[_dt.datetime, _dt.datetime]:
-    """``[H - (hours + lag_hours + ... ), H - lag_hours)``: six hours ending an hour before H."""
+    """``[H - lag_hours - hours, H - lag_hours)`` with H = ``as_of`` floored to the hour (UTC)."""
     h = floor_hour(parse_utc(as_of))
     hi = h - _dt.timedelta(hours=lag_hours)
     lo = hi - _dt.timedelta(hours=hours)
