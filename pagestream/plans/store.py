@@ -67,8 +67,13 @@ def resolve(table: str, rows: DataFrame) -> DataFrame:
 
 
 def project(table: str, events: DataFrame) -> DataFrame:
-    """The rows one batch of clean events contributes to ``table``, already resolved."""
-    return tables.TABLE_BUILDERS[table](events).select(*_COLUMNS[table])
+    """The rows one batch of clean events contributes to ``table``, already resolved.
+
+    Rows with a null in any key column are left out, so a table never holds a
+    partial key even if fed events that skipped cleaning.
+    """
+    keyed = events.dropna(subset=tables.TABLE_KEYS[table])
+    return tables.TABLE_BUILDERS[table](keyed).select(*_COLUMNS[table])
 
 
 class KeyedTableStore:
