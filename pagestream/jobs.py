@@ -17,7 +17,7 @@ from pagestream.operators import analytics, approx, audit, classifier, lookups,
 from pagestream.plans import ingest, refresh
 from pagestream.plans.store import KeyedTableStore, scan_domain_stats
 from pagestream.schemas import ARCHIVED_EVENT, FEED_MESSAGE
-from pagestream.session import new_run_dir, use_utc
+from pagestream.session import new_run_dir, shared_dir, use_utc
 from pagestream.sources import replay
 from pagestream.sources.files import read_archive, read_feed_messages, table_path
 from pagestream.streaming import aggregates, ingest as stream_ingest
@@ -58,10 +58,19 @@ def clean_events_between(spark: SparkSession, base: str, start, end, inclusive_e
     return lookups.time_range_filter(parse.archive_clean_events(raw), lo, hi, inclusive_end)
 
 
-def window_events(spark: SparkSession, base: str, as_of: str) -> DataFrame:
-    """Clean events inside the report window of ``as_of``, read with the range pushed into the scan."""
+def window_events(spark: SparkSession, base: str, as_of: str, materialize: bool = False) -> DataFrame:
+    """Clean events inside the report window of ``as_of``, read with the range pushed into the scan.
+
+    With ``materialize`` the window's events are written once to the shared
+    checkpoint folder, for jobs that read them in several branches (Spark does
+    not share a scan between differently pruned branches).
+    """
     lo, hi = reports.report_window(as_of)
-    return clean_events_between(spark, base, lo, hi)
+    events = clean_events_between(spark, base, lo, hi)
+    if materialize:
+        shared_dir(spark)
+        events = events.checkpoint(eager=True)
+    return events
 
 
 def clean_events_with_arrival(spark: SparkSession, base: str, distinct_rows: bool = False,
@@ -241,8 +250,8 @@ def _window_domain_stats(spark: SparkSession, base: str, as_of: str) -> DataFram
     return tables.domain_stats(window_events(spark, base, as_of))
 
 
-def _window_pages_by_date(spark: SparkSession, base: str, as_of: str) -> DataFrame:
-    return tables.pages_by_date(window_events(spark, base, as_of))
+def _window_pages_by_date(spark: SparkSession, base: str, as_of: str, materialize: bool = False) -> DataFrame:
+    return tables.pages_by_date(window_events(spark, base, as_of, materialize))
 
 
 def report_window_filter(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -266,7 +275,7 @@ def user_activity(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) ->
 
 
 def top_users(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF, k: int = 20) -> DataFrame:
-    return reports.top_users(_window_pages_by_date(spark, base, as_of), as_of, k)
+    return reports.top_users(_window_pages_by_date(spark, base, as_of, materialize=True), as_of, k)
 
 
 def domain_list_doc(spark: SparkSession, base: str) -> DataFrame:
@@ -282,7 +291,7 @@ def bot_stats_doc(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) ->
 
 
 def top_users_doc(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return reports.top_users_doc(_window_pages_by_date(spark, base, as_of), as_of)
+    return reports.top_users_doc(_window_pages_by_date(spark, base, as_of, materialize=True), as_of)
 
 
 def rolling_domain_stats(spark: SparkSession, base: str) -> DataFrame:
@@ -452,7 +461,7 @@ def lookup_batch_users_in_range(spark: SparkSession, base: str) -> DataFrame:
 
 def report_refresh(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     snapshots = refresh.SnapshotStore(spark, new_run_dir(spark, "reports"))
-    events = window_events(spark, base, as_of)
+    events = window_events(spark, base, as_of, materialize=True)
     return refresh.refresh_reports(snapshots, tables.domain_stats(events), tables.pages_by_date(events), as_of)
 
 
