@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagestream.functions.columns import as_int32, iso_instant, parse_utc
-from pagestream.operators.joins import skew_safe_join
+from pagestream.operators.joins import HOT_FRACTION, skew_safe_join
 from pagestream.operators.reports import in_range
+from pagestream.session import shared_dir
 
 
 def all_domains(domain_pages: DataFrame) -> DataFrame:
@@ -158,9 +159,11 @@ def lookup_users_in_range(ranges: DataFrame, pages_by_date: DataFrame) -> DataFr
     rows = pages_by_date.select("user_id", "created_at", "page_id", "user_text",
                                 F.floor(secs / 3600).alias("hour"))
     first = F.min(F.struct("created_at", "page_id", "user_text")).alias("first")
-    # One pass builds the hour rollup; the day rollup and the span of hours
-    # holding data are derived from it, not from the rows again.
-    by_hour = rows.groupBy("user_id", "hour").agg(F.count(F.lit(1)).alias("n"), first)
+    # One pass builds the hour rollup, written once to the shared checkpoint
+    # folder; the day rollup, the span of hours holding data and the hot-bucket
+    # lists are all derived from it instead of from the rows again.
+    shared_dir(pages_by_date.sparkSession)
+    by_hour = rows.groupBy("user_id", "hour").agg(F.count(F.lit(1)).alias("n"), first).checkpoint(eager=True)
     by_day = by_hour.groupBy("user_id", F.floor(F.col("hour") / 24).alias("day")).agg(
         F.sum("n").alias("n"), F.min("first").alias("first"))
     span = by_hour.agg(F.struct(F.min("hour").alias("lo"), F.max("hour").alias("hi"))).scalar()
@@ -189,13 +192,19 @@ def lookup_users_in_range(ranges: DataFrame, pages_by_date: DataFrame) -> DataFr
     plan = valid.select("req_id", "lo", "hi", whole_days.alias("days"), whole_hours.alias("hours"),
                         edge_hours.alias("edges"))
 
-    # A burst hour or day can hold a large share of the rows; the joins split such buckets.
-    from_days = skew_safe_join(plan.select("req_id", F.explode("days").alias("day")), by_day, ["day"]).select(
-        "req_id", "user_id", "n", "first")
-    from_hours = skew_safe_join(plan.select("req_id", F.explode("hours").alias("hour")), by_hour,
-                                ["hour"]).select("req_id", "user_id", "n", "first")
+    # A burst hour or day can hold a large share of the rows; the joins split such
+    # buckets. Hot buckets are found once, from the small hour rollup.
+    load = by_hour.groupBy("hour").agg(F.sum("n").alias("n"))
+    total = load.agg(F.sum("n")).scalar()
+    hot_hours = load.where(F.col("n") >= total * F.lit(HOT_FRACTION)).select("hour", F.lit(True).alias("_hot"))
+    day_load = load.groupBy(F.floor(F.col("hour") / 24).alias("day")).agg(F.sum("n").alias("n"))
+    hot_days = day_load.where(F.col("n") >= total * F.lit(HOT_FRACTION)).select("day", F.lit(True).alias("_hot"))
+    from_days = skew_safe_join(plan.select("req_id", F.explode("days").alias("day")), by_day, ["day"],
+                               hot=hot_days).select("req_id", "user_id", "n", "first")
+    from_hours = skew_safe_join(plan.select("req_id", F.explode("hours").alias("hour")), by_hour, ["hour"],
+                                hot=hot_hours).select("req_id", "user_id", "n", "first")
     from_rows = (skew_safe_join(plan.select("req_id", "lo", "hi", F.explode("edges").alias("hour")), rows,
-                                ["hour"])
+                                ["hour"], hot=hot_hours)
                  .where((F.col("created_at") >= F.col("lo")) & (F.col("created_at") < F.col("hi")))
                  .select("req_id", "user_id", F.lit(1).cast("long").alias("n"),
                          F.struct("created_at", "page_id", "user_text").alias("first")))
