@@ -1,0 +1 @@
+"""DataFrame -> DataFrame operators: parsing, keyed tables, lookups, reports, analytics, estimates."""

@@ -131,9 +131,9 @@ def feed_clean_events(messages: DataFrame, keep: list[str] | None = None) -> Dat
     shuffle carries only the eight narrow event columns of event lines.
     """
     keep = keep or []
-    lines = decode_lines(messages, keep=sorted(set(MESSAGE_ID + keep)))
-    events = clean_flat_events(flatten_payloads(parse_payloads(data_payloads(lines), keep=sorted(set(MESSAGE_ID + keep)))),
-                               keep=sorted(set(MESSAGE_ID + keep)))
+    carried = MESSAGE_ID + [c for c in keep if c not in MESSAGE_ID]
+    payloads = data_payloads(decode_lines(messages, keep=carried)).drop("line")
+    events = clean_flat_events(flatten_payloads(parse_payloads(payloads, keep=carried), keep=carried), keep=carried)
     return events.dropDuplicates(MESSAGE_ID).select(*keep, *PAGE_EVENT_COLUMNS)
 
 

@@ -1,0 +1 @@
+"""Checkpointed streaming ingestion and running counts."""
