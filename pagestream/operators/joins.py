@@ -21,9 +21,13 @@ _HOT = "_hot"
 
 
 def hot_keys(large: DataFrame, key: list[str], hot_fraction: float = HOT_FRACTION) -> DataFrame:
-    """Keys holding at least ``hot_fraction`` of the rows: at most ``1 / hot_fraction`` of them."""
-    total = large.agg(F.count(F.lit(1))).scalar()
+    """Keys holding at least ``hot_fraction`` of the rows: at most ``1 / hot_fraction`` of them.
+
+    The large side is aggregated once per key (combined map-side); the total
+    is the sum of those counts.
+    """
     counts = large.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).scalar()
     return counts.where(F.col("_n") >= total * F.lit(hot_fraction)).select(*key, F.lit(True).alias(_HOT))
 
 
