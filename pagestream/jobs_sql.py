@@ -203,7 +203,7 @@ FROM (SELECT page_id, domain, page_title, min(created_at) AS first_at, max(creat
       FROM clean GROUP BY ALL)
 GROUP BY page_id, domain HAVING count(*) >= 2"""
 REQUEST_REPLAY_AUDIT_SQL = """
-SELECT request_id, sum(n) AS copies, count(*) AS variants
+SELECT request_id, CAST(sum(n) AS BIGINT) AS copies, count(*) AS variants
 FROM (SELECT meta.request_id AS request_id, count(*) AS n FROM page_creates
       WHERE meta.request_id IS NOT NULL
       GROUP BY meta, wiki, performer, dt, page_id, page_title, page_namespace, rev_id, comment)
@@ -250,7 +250,7 @@ WHERE domain = 'data.wikifolio.example'
   AND created_at >= TIMESTAMP '2026-03-05 00:00:00' AND created_at < TIMESTAMP '2026-03-06 00:00:00'"""
 PAGE_STORE_UPSERT_SQL = _CLEAN + """
 SELECT page_id, domain, page_title, created_at FROM (
-  SELECT page_id, domain, page_title, created_at FROM page_store
+  SELECT page_id, domain, page_title, timezone('UTC', created_at) AS created_at FROM page_store
   UNION ALL SELECT CAST(page_id AS BIGINT), domain, page_title, created_at FROM clean)
 QUALIFY row_number() OVER (PARTITION BY page_id, domain ORDER BY created_at DESC, page_title DESC) = 1"""
 APPEND_THEN_COMPACT_SQL = _CLEAN + "SELECT page_id, domain, page_title, created_at FROM pages_by_id"
