@@ -187,7 +187,10 @@ class KeyedTableStore:
             batch.unpersist()
 
     def _merge_one(self, table: str, batch: DataFrame, seq: int) -> None:
-        project(table, batch).withColumn(PARTITION_COLUMN, partition_of(table, self.buckets)).write.mode(
+        # A delta holds the batch's rows as they are: keys are resolved when the
+        # table is read and when deltas are folded in, so writing needs no shuffle.
+        rows = batch.dropna(subset=tables.TABLE_KEYS[table]).select(*_COLUMNS[table])
+        rows.withColumn(PARTITION_COLUMN, partition_of(table, self.buckets)).write.mode(
             "overwrite").parquet(self._delta_path(table, seq))
         if len(self._pending(table)) >= self.compact_every:
             self.compact(table)
