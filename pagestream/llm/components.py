@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,3 +43,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = stored(_inward(_outward(links)), "links")
     roots = links.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
     return links.select(F.col("a").alias("id"), F.col("b").alias("component")).union(roots)
+
+
+def crowded(members: DataFrame) -> DataFrame:
+    """The rows of ``members`` (id, bucket) whose bucket holds more than one id."""
+    shared = members.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    return members.join(shared.select("bucket"), "bucket")
+
+
+def grouped_by_stars(members: DataFrame, linked: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+    """Components (id, component) of all links found among the ids that share a bucket, or None without a link.
+
+    In each bucket only pairs with its smallest member are candidates (a, b);
+    ``linked`` returns those that hold. Members that end up in another component
+    than their centre form a new star among themselves, until a pass finds nothing.
+    """
+    links, groups = None, None
+    apart = members.withColumn("component", F.col("id"))
+    while True:
+        centres = apart.groupBy("bucket").agg(F.min(F.struct("id", "component")).alias("centre"))
+        pairs = apart.join(centres, "bucket").where(F.col("component") != F.col("centre.component"))
+        found = stored(linked(pairs.select(F.col("centre.id").alias("a"), F.col("id").alias("b")).distinct()), "similar")
+        if found.isEmpty():
+            return groups
+        links = found if links is None else links.union(found)
+        groups = stored(connected_components(links), "groups")
+        labelled = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        centres = labelled.groupBy("bucket").agg(F.min(F.struct("id", "component")).alias("centre"))
+        apart = stored(labelled.join(centres, "bucket").where(F.col("component") != F.col("centre.component")).drop("centre"), "apart")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagestream.llm import bytescan
-from pagestream.llm.components import connected_components
+from pagestream.llm.components import crowded, grouped_by_stars
 from pagestream.llm.stored import keep_rows_of, stored
 from pagestream.sources.files import table_path
 
@@ -106,25 +106,12 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     signed = stored(documents.select("doc_id", "text").mapInArrow(_signatures, "doc_id long, n_shingles long, content binary, bands array<long>"), "signatures")
     same = signed.where("content is not null").groupBy("content").agg(F.min("doc_id").alias("first_id"))
     folded = stored(signed.drop("bands").join(same, "content", "left").select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id")), "folded")
-    members = signed.join(folded.where("doc_id = first_id and n_shingles > 0").select("doc_id"), "doc_id").select("doc_id", F.explode("bands").alias("bucket"))
-    crowded = members.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("bucket")
-    members = stored(members.join(crowded, "bucket"), "buckets")
-    sets = stored(keep_rows_of(documents.select("doc_id", "text"), stored(members.select("doc_id").distinct(), "candidates"), "doc_id")
+    members = signed.join(folded.where("doc_id = first_id and n_shingles > 0").select("doc_id"), "doc_id").select(F.col("doc_id").alias("id"), F.explode("bands").alias("bucket"))
+    members = stored(crowded(members), "buckets")
+    sets = stored(keep_rows_of(documents.select("doc_id", "text"), stored(members.select(F.col("id").alias("doc_id")).distinct(), "candidates"), "doc_id")
                   .mapInArrow(_sets, "doc_id long, shingles array<long>"), "shingles")
 
-    links, groups, open_members = None, None, members.withColumn("component", F.col("doc_id"))
-    while True:
-        centres = open_members.groupBy("bucket").agg(F.min(F.struct("doc_id", "component")).alias("centre"))
-        apart = open_members.join(centres, "bucket").where(F.col("component") != F.col("centre.component"))
-        pairs = apart.select(F.col("centre.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct()
-        found = stored(_linked(pairs, sets), "similar")
-        if found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        groups = stored(connected_components(links), "groups")
-        labelled = members.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-        centres = labelled.groupBy("bucket").agg(F.min(F.struct("doc_id", "component")).alias("centre"))
-        open_members = stored(labelled.join(centres, "bucket").where(F.col("component") != F.col("centre.component")).drop("centre"), "apart")
+    groups = grouped_by_stars(members, lambda pairs: _linked(pairs, sets))
     if groups is None:
         return folded.select("doc_id", "n_shingles", F.col("first_id").alias("component_id"))
     return folded.join(groups.withColumnRenamed("id", "first_id"), "first_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))
