@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from pagestream.llm.stored import stored
 
+#: Members of a bucket that all others are compared with in each later pass.
+CENTRES = 4
+
 
 def _outward(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest of the node and its neighbours."""
@@ -51,23 +54,40 @@ def crowded(members: DataFrame) -> DataFrame:
     return members.join(shared.select("bucket"), "bucket")
 
 
+def _between(links: DataFrame, groups: DataFrame) -> DataFrame:
+    """The links with each end replaced by its component so far."""
+    for end in ("a", "b"):
+        links = links.join(groups.withColumnRenamed("id", end), end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
+    return links.select("a", "b")
+
+
+def _relabelled(groups: DataFrame, joined: DataFrame) -> DataFrame:
+    """``groups`` after some of their components were joined to others, and single ids to them."""
+    moved = groups.join(joined.toDF("component", "root"), "component", "left").select("id", F.coalesce("root", "component").alias("component"))
+    return moved.union(joined.join(groups, "id", "left_anti"))
+
+
 def grouped_by_stars(members: DataFrame, linked: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
     """Components (id, component) of all links found among the ids that share a bucket, or None without a link.
 
-    In each bucket only pairs with its smallest member are candidates (a, b);
-    ``linked`` returns those that hold. Members that end up in another component
-    than their centre form a new star among themselves, until a pass finds nothing.
+    In each bucket only pairs with a few centres are candidates (a, b), so they grow
+    with the rows only; ``linked`` returns those that hold. The smallest member is the
+    centre at first. Buckets that still hold several components get ``CENTRES``
+    others, picked by hashes, until a pass adds no link.
     """
-    links, groups = None, None
-    apart = members.withColumn("component", F.col("id"))
+    groups, turn = None, 0
+    labelled = members.withColumn("component", F.col("id"))
     while True:
-        centres = apart.groupBy("bucket").agg(F.min(F.struct("id", "component")).alias("centre"))
-        pairs = apart.join(centres, "bucket").where(F.col("component") != F.col("centre.component"))
-        found = stored(linked(pairs.select(F.col("centre.id").alias("a"), F.col("id").alias("b")).distinct()), "similar")
+        orders = [F.xxhash64("id", "bucket", F.lit(turn), F.lit(k)) for k in range(CENTRES)] if turn else [F.col("id")]
+        centres = labelled.groupBy("bucket").agg(F.array(*[F.min(F.struct(order.alias("order"), "id", "component")) for order in orders]).alias("centres"), F.min("component").alias("low"), F.max("component").alias("high"))
+        centres = centres.where("low < high").select("bucket", F.explode("centres").alias("centre"))
+        apart = labelled.join(centres, "bucket").where(F.col("component") != F.col("centre.component"))
+        pairs = apart.select(F.least("centre.id", "id").alias("a"), F.greatest("centre.id", "id").alias("b")).distinct()
+        found = stored(linked(pairs), "similar")
         if found.isEmpty():
             return groups
-        links = found if links is None else links.union(found)
-        groups = stored(connected_components(links), "groups")
+        merged = found if groups is None else _between(found, groups)
+        joined = stored(connected_components(merged), "groups")
+        groups = joined if groups is None else stored(_relabelled(groups, joined), "groups")
         labelled = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        centres = labelled.groupBy("bucket").agg(F.min(F.struct("id", "component")).alias("centre"))
-        apart = stored(labelled.join(centres, "bucket").where(F.col("component") != F.col("centre.component")).drop("centre"), "apart")
+        turn += 1

@@ -5,9 +5,8 @@ cut into bins, the least hash of each bin is one row of the signature, and an
 empty bin borrows from a non-empty one picked by a fixed random sequence (optimal
 densification). Bands of four rows make the buckets. Equal sets are first folded
 into one representative; within a bucket, members are linked only to its smallest
-one, so a bucket of n members gives n - 1 candidate pairs. Members that did not
-join their centre's component form a new star among themselves, until a pass adds
-no link. Every candidate pair is checked on the complete sets.
+one, so a bucket of n members gives n - 1 candidate pairs. Buckets that still hold
+several groups are tried again around other members, until a pass adds no link. Every candidate pair is checked on the complete sets.
 """
 
 from __future__ import annotations
