@@ -54,6 +54,13 @@ def crowded(members: DataFrame) -> DataFrame:
     return members.join(shared.select("bucket"), "bucket")
 
 
+def similar_sets(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets (id and an array of distinct items) have a Jaccard similarity of ``percent`` or more."""
+    both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+    shared, total = F.size(F.array_intersect("set_a", "set_b")), F.size("set_a") + F.size("set_b")
+    return both.where((100 + percent) * shared >= percent * total).select("a", "b")
+
+
 def _between(links: DataFrame, groups: DataFrame) -> DataFrame:
     """The links with each end replaced by its component so far."""
     for end in ("a", "b"):
@@ -67,13 +74,13 @@ def _relabelled(groups: DataFrame, joined: DataFrame) -> DataFrame:
     return moved.union(joined.join(groups, "id", "left_anti"))
 
 
-def grouped_by_stars(members: DataFrame, linked: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+def grouped_by_stars(members: DataFrame, linked: Callable[[DataFrame], DataFrame], passes: int | None = None) -> DataFrame | None:
     """Components (id, component) of all links found among the ids that share a bucket, or None without a link.
 
     In each bucket only pairs with a few centres are candidates (a, b), so they grow
     with the rows only; ``linked`` returns those that hold. The smallest member is the
     centre at first. Buckets that still hold several components get ``CENTRES``
-    others, picked by hashes, until a pass adds no link.
+    others, picked by hashes, until a pass adds no link, or for ``passes`` passes in all.
     """
     groups, turn = None, 0
     labelled = members.withColumn("component", F.col("id"))
@@ -89,5 +96,7 @@ def grouped_by_stars(members: DataFrame, linked: Callable[[DataFrame], DataFrame
         merged = found if groups is None else _between(found, groups)
         joined = stored(connected_components(merged), "groups")
         groups = joined if groups is None else stored(_relabelled(groups, joined), "groups")
-        labelled = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
         turn += 1
+        if turn == passes:
+            return groups
+        labelled = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))

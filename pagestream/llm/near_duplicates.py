@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagestream.llm import bytescan
-from pagestream.llm.components import crowded, grouped_by_stars
+from pagestream.llm.components import crowded, grouped_by_stars, similar_sets
 from pagestream.llm.stored import keep_rows_of, stored
 from pagestream.sources.files import table_path
 
@@ -87,14 +87,6 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.list_(pa.int64()))], ["doc_id", "shingles"])
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
-    one, other = sets.toDF("a", "set_a"), sets.toDF("b", "set_b")
-    both = pairs.join(one, "a").join(other, "b")
-    shared = both.select("a", "b", F.size(F.array_intersect("set_a", "set_b")).alias("n"), (F.size("set_a") + F.size("set_b")).alias("total"))
-    return shared.where(100 * F.col("n") >= SIMILARITY * (F.col("total") - F.col("n"))).select("a", "b")
-
-
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every document.
 
@@ -110,7 +102,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     sets = stored(keep_rows_of(documents.select("doc_id", "text"), stored(members.select(F.col("id").alias("doc_id")).distinct(), "candidates"), "doc_id")
                   .mapInArrow(_sets, "doc_id long, shingles array<long>"), "shingles")
 
-    groups = grouped_by_stars(members, lambda pairs: _linked(pairs, sets))
+    groups = grouped_by_stars(members, lambda pairs: similar_sets(pairs, sets, SIMILARITY))
     if groups is None:
         return folded.select("doc_id", "n_shingles", F.col("first_id").alias("component_id"))
     return folded.join(groups.withColumnRenamed("id", "first_id"), "first_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))
