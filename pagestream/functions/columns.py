@@ -11,6 +11,8 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pagestream.schemas import STRICT_JSON
+
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1
 
@@ -77,7 +79,7 @@ def json_text_field(text: Column, payload: Column, path: str, variant_ddl: str)
     kind; other rows never pay for the second parse.
     """
     ambiguous = text.isin("true", "false") | text.startswith("{") | text.startswith("[")
-    token = F.from_json(payload, variant_ddl)
+    token = F.from_json(payload, variant_ddl, STRICT_JSON)
     for part in path.split("."):
         token = token.getField(part)
     return F.when(ambiguous, F.when(is_json_scalar_text(token), text)).otherwise(text)

@@ -20,7 +20,7 @@ from pagestream.functions.columns import (
     json_text_field,
     utf8_text,
 )
-from pagestream.schemas import PAGE_EVENT_COLUMNS, PAYLOAD_READ_DDL, PAYLOAD_TEXT_FIELDS
+from pagestream.schemas import PAGE_EVENT_COLUMNS, PAYLOAD_READ_DDL, PAYLOAD_TEXT_FIELDS, STRICT_JSON
 
 DATA_PREFIX = "data: "
 MESSAGE_ID = ["topic", "partition", "offset"]
@@ -63,7 +63,7 @@ def parse_payloads(df: DataFrame, payload: str = "payload", keep: list[str] | No
     do not copy the JSON parse once per referenced field.
     """
     keep = keep if keep is not None else [c for c in df.columns if c != payload]
-    parsed = F.from_json(F.col(payload), PAYLOAD_READ_DDL)
+    parsed = F.from_json(F.col(payload), PAYLOAD_READ_DDL, STRICT_JSON)
     raw = df.select(*keep, F.col(payload).alias("_payload"), F.inline_outer(F.array(parsed)))
 
     def text(path: str) -> Column:
@@ -162,7 +162,7 @@ def quarantine_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFra
     candidates = lines.where(F.lower(F.substring("line", 1, 5)) == F.lit("data:"))
     rest = F.when(is_data_line(F.col("line")), F.substring("line", len(DATA_PREFIX) + 1, 1 << 30))
     with_payload = candidates.withColumn("payload", rest)
-    parsed = parse_payloads(with_payload.withColumn("_is_object", F.json_object_keys("payload").isNotNull()),
+    parsed = parse_payloads(with_payload.withColumn("_is_object", F.from_json("payload", "map<string,string>", STRICT_JSON).isNotNull()),
                             keep=keep + ["_is_object"])
     flat = flatten_payloads(parsed, keep=keep + ["_is_object"])
     fields_ok = all_present(PAGE_EVENT_COLUMNS)

@@ -18,12 +18,15 @@ delta or repeating a compaction after a crash changes nothing.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pagestream.operators import tables
+from pagestream.schemas import PAGE_EVENT
 from pagestream.session import list_names, path_exists, read_text_file, shared_dir, write_text_file
 
 # Hash buckets of the key-partitioned tables, and files written per storage
@@ -93,36 +96,43 @@ class KeyedTableStore:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}/base"
 
-    def _delta_path(self, table: str, seq: int) -> str:
-        return f"{self.root}/{table}/deltas/seq={seq:09d}"
+    def _delta_path(self, table: str, name: str) -> str:
+        return f"{self.root}/{table}/deltas/seq={name}"
 
     def _marker(self, table: str) -> str:
-        return f"{self.root}/{table}/compacted_upto"
+        return f"{self.root}/{table}/folded"
 
-    def _folded_upto(self, table: str) -> int:
+    def _folded(self, table: str) -> list[str] | None:
+        """Names of the deltas that the base holds; None before there is a complete base."""
         text = read_text_file(self.spark, self._marker(table))
-        return int(text) if text else -1
+        return None if text is None else text.split("\n")
 
-    def _delta_seqs(self, table: str) -> list[int]:
+    def _delta_names(self, table: str) -> list[str]:
         names = list_names(self.spark, f"{self.root}/{table}/deltas")
-        return sorted(int(n.split("=")[1]) for n in names if n.startswith("seq="))
+        return sorted(n.removeprefix("seq=") for n in names if n.startswith("seq="))
 
-    def _pending(self, table: str) -> list[int]:
-        upto = self._folded_upto(table)
-        return [s for s in self._delta_seqs(table) if s > upto]
+    def _pending(self, table: str) -> list[str]:
+        folded = set(self._folded(table) or ())
+        return [n for n in self._delta_names(table) if n not in folded]
+
+    def _schema(self, table: str) -> T.StructType:
+        return T.StructType([PAGE_EVENT[c] for c in _COLUMNS[table]] + [T.StructField(PARTITION_COLUMN, T.StringType())])
 
     def exists(self, table: str) -> bool:
-        return path_exists(self.spark, self.path(table) + "/_SUCCESS") or bool(self._delta_seqs(table))
+        return self._folded(table) is not None or bool(self._delta_names(table))
 
     # -- reading -----------------------------------------------------------
 
     def _base(self, table: str) -> DataFrame | None:
-        if not path_exists(self.spark, self.path(table) + "/_SUCCESS"):
+        """The base, once its marker says that it is complete; a base without rows has no files."""
+        if self._folded(table) is None:
             return None
-        return self.spark.read.parquet(self.path(table))
+        if not path_exists(self.spark, self.path(table)):
+            return self.spark.createDataFrame([], self._schema(table))
+        return self.spark.read.schema(self._schema(table)).parquet(self.path(table))
 
-    def _deltas(self, table: str, seqs: list[int]) -> DataFrame:
-        return self.spark.read.parquet(*[self._delta_path(table, s) for s in seqs])
+    def _deltas(self, table: str, names: list[str]) -> DataFrame:
+        return self.spark.read.schema(self._schema(table)).parquet(*[self._delta_path(table, n) for n in names])
 
     def read_with_partition(self, table: str) -> DataFrame:
         """The current table with its storage partition column, deltas resolved where they apply."""
@@ -170,23 +180,23 @@ class KeyedTableStore:
         """Write tables from scratch from all clean events."""
         def one(table: str) -> None:
             self._write(table, project(table, events), self.path(table), dynamic=False)
-            upto = max(self._delta_seqs(table), default=-1)
-            write_text_file(self.spark, self._marker(table), str(upto))
+            write_text_file(self.spark, self._marker(table), "\n".join(self._delta_names(table)))
         self._each(one, names)
 
-    def next_seq(self) -> int:
-        return 1 + max([max(self._delta_seqs(t), default=-1) for t in tables.TABLE_NAMES])
+    def merge(self, events: DataFrame, names: list[str] | None = None, seq: int | str | None = None) -> None:
+        """Merge one batch of clean events into every table as the delta named ``seq``.
 
-    def merge(self, events: DataFrame, names: list[str] | None = None, seq: int | None = None) -> None:
-        """Merge one batch of clean events into every table as delta ``seq`` (next free one if omitted)."""
-        seq = self.next_seq() if seq is None else seq
+        A batch that is run again must keep its name; batches of different writers
+        must have different names. Without one, the batch gets a name of its own.
+        """
+        seq = uuid.uuid4().hex if seq is None else str(seq)
         batch = events.persist()
         try:
             self._each(lambda table: self._merge_one(table, batch, seq), names)
         finally:
             batch.unpersist()
 
-    def _merge_one(self, table: str, batch: DataFrame, seq: int) -> None:
+    def _merge_one(self, table: str, batch: DataFrame, seq: str) -> None:
         # A delta holds the batch's rows as they are: keys are resolved when the
         # table is read and when deltas are folded in, so writing needs no shuffle.
         rows = batch.dropna(subset=tables.TABLE_KEYS[table]).select(*_COLUMNS[table])
@@ -212,7 +222,7 @@ class KeyedTableStore:
             # Dynamic overwrite stages the new files and swaps the touched
             # partitions at commit, after every task has read the old ones.
             self._write(table, merged, self.path(table), dynamic=True)
-        write_text_file(self.spark, self._marker(table), str(max(pending)))
+        write_text_file(self.spark, self._marker(table), "\n".join([*(self._folded(table) or ()), *pending]))
 
     def compact_all(self, names: list[str] | None = None) -> None:
         self._each(self.compact, names)

@@ -56,6 +56,9 @@ PAYLOAD_TEXT_FIELDS = {
 }
 
 # The clean, flat page event: no nulls once cleaned.
+# Single quotes and bare NaN are not JSON.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 PAGE_EVENT_COLUMNS = [
     "domain", "request_id", "user_id", "user_text", "user_is_bot",
     "created_at", "page_title", "page_id",

@@ -40,7 +40,7 @@ class UpsertSink:
         rows = batch.select(*self.key, self.value).withColumn("bucket", self._bucket())
         if path_exists(self.spark, self.root):
             touched = rows.select("bucket").distinct()
-            current = self.spark.read.parquet(self.root).join(touched, "bucket", "left_semi")
+            current = self.spark.read.schema(rows.schema).parquet(self.root).join(touched, "bucket", "left_semi")
             rows = rows.unionByName(current.select(*self.key, self.value, "bucket"))
         merged = rows.groupBy("bucket", *self.key).agg(F.max(self.value).alias(self.value))
         (merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
