@@ -49,8 +49,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def crowded(members: DataFrame) -> DataFrame:
-    """The rows of ``members`` (id, bucket) whose bucket holds more than one id."""
-    shared = members.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    """The rows of ``members`` (distinct pairs of id and bucket) whose bucket holds more than one."""
+    shared = members.groupBy("bucket").count().where("count > 1")
     return members.join(shared.select("bucket"), "bucket")
 
 
