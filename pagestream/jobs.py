@@ -504,9 +504,8 @@ STREAM_SEGMENTS = 6
 
 
 def _feed_stream(spark: SparkSession, base: str, out: str):
-    """The captured feed laid out as a topic (one message per id, in offset order), read as a stream."""
-    replay.stage_segments(parse.distinct_messages(messages(spark, base)), ["partition", "offset"],
-                          STREAM_SEGMENTS, f"{out}/source")
+    """The captured feed laid out as a topic in offset order, read as a stream; repeats of a message share a batch."""
+    replay.stage_segments(messages(spark, base), ["partition", "offset"], STREAM_SEGMENTS, f"{out}/source")
     return lambda: replay.file_stream(spark, f"{out}/source", FEED_MESSAGE)
 
 

@@ -9,6 +9,7 @@ import pytest
 from pagestream import jobs
 from pagestream.operators import parse, tables
 from pagestream.plans.store import KeyedTableStore, project
+from pagestream.streaming.ingest import FeedIngest
 from tests import feed_reference as ref
 from tests.compare import norm
 
@@ -145,6 +146,16 @@ def test_stream_ingest_equals_batch(spark, feed, job, scratch_dir):
         assert _multiset(store.read(t).collect()) == _multiset(project(t, events).collect())
 
 
+def test_streams_with_their_own_checkpoints_share_an_output(spark, feed, scratch_dir):
+    base, msgs = feed
+    messages = jobs.messages(spark, base).persist()
+    for k in range(2):
+        job = FeedIngest(spark, f"{scratch_dir}/sink", f"{scratch_dir}/checkpoint-{k}", tables=False)
+        for _ in range(2):
+            job.process(messages.where(f"offset % 2 = {k}"), 0)
+    assert _multiset(job.events().drop("batch_id").collect()) == _multiset(_clean_rows(msgs))
+
+
 def test_stream_clean_event_archive(spark, feed):
     base, msgs = feed
     rows = jobs.stream_clean_event_archive(spark, base).collect()
