@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagestream.llm.stored import stored
 
-#: Members of a bucket that all others are compared with in each later pass.
+#: Members of a bucket that all others are compared with in the second pass.
 CENTRES = 4
+#: A sketch has a byte for each of 32 least hashes, as four longs. Of two sets whose similarity is 0.75, 24 agree on average, and seldom fewer than so many.
+AGREEING = 16
+#: Members of a bucket that one task compares with all others.
+TILE = 1000
 
 
 def _outward(edges: DataFrame) -> DataFrame:
@@ -74,6 +78,66 @@ def _relabelled(groups: DataFrame, joined: DataFrame) -> DataFrame:
     return moved.union(joined.join(groups, "id", "left_anti"))
 
 
+def _alike(a: Column, b: Column) -> Column:
+    """Whether enough bytes of two sketches agree for their sets to be compared in full."""
+    differing = []
+    for k in range(4):
+        bits = a[k].bitwiseXOR(b[k])
+        for step in (4, 2, 1):  # gathers each byte's bits in its lowest one
+            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, step))
+        differing.append(F.bit_count(bits.bitwiseAND(F.lit(0x0101010101010101))))
+    return sum(differing) <= 32 - AGREEING
+
+
+def _around_centres(labelled: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a, b) of each bucket's centres with its members of other components."""
+    orders = [F.xxhash64("id", "bucket", F.lit(k)) for k in range(CENTRES)] if turn else [F.col("id")]
+    centres = labelled.groupBy("bucket").agg(F.array(*[F.min(F.struct(order.alias("order"), "id", "component", "sketch")) for order in orders]).alias("centres"), F.min("component").alias("low"), F.max("component").alias("high"))
+    centres = centres.where("low < high").select("bucket", F.explode("centres").alias("centre"))
+    apart = labelled.join(centres, "bucket").where((F.col("component") != F.col("centre.component")) & _alike(F.col("sketch"), F.col("centre.sketch")))
+    return apart.select(F.least("centre.id", "id").alias("a"), F.greatest("centre.id", "id").alias("b")).distinct()
+
+
+def _all_apart(labelled: DataFrame) -> DataFrame:
+    """Every pair (a, b) of alike members of a bucket that are in different components.
+
+    The component of the smallest member, mostly the largest one, is only compared
+    with the rest. Large buckets are dealt over several tasks.
+    """
+    main = labelled.groupBy("bucket").agg(F.min_by("component", "id").alias("main"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    members = stored(labelled.join(main.select("bucket", "main"), "bucket"), "unresolved")
+    rest = members.where("component <> main")
+    tiles = rest.groupBy("bucket").agg(F.ceil(F.count("*") / TILE).alias("tiles"))
+    left = rest.join(tiles, "bucket").select("bucket", F.expr("pmod(xxhash64(id), tiles)").alias("tile"), *[F.col(c).alias(f"{c}_a") for c in ("id", "component", "sketch")])
+    right = members.join(tiles, "bucket").select("bucket", F.explode(F.expr("sequence(0L, tiles - 1)")).alias("tile"), "id", "component", "main", "sketch")
+    once = F.expr("component_a <> component and (component = main or id_a < id)")
+    pairs = left.join(right, ["bucket", "tile"]).where(once & _alike(F.col("sketch_a"), F.col("sketch")))
+    return pairs.select(F.least("id_a", "id").alias("a"), F.greatest("id_a", "id").alias("b")).distinct()
+
+
+def grouped_in_buckets(members: DataFrame, sketches: DataFrame, linked: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+    """Components (id, component) of all links between ids that share a bucket, or None without a link.
+
+    ``linked`` returns those of the candidate pairs (a, b) that hold. Two passes
+    compare each bucket's members with a few centres only, first the smallest member,
+    then others picked by hashes; this joins large groups by few pairs. The last pass
+    compares all members that are still in different components, so no link is left.
+    ``sketches`` (id, sketch) spare pairs that are far from similar the full comparison.
+    """
+    groups = None
+    members = stored(members.join(sketches, "id"), "members")
+    labelled = members.withColumn("component", F.col("id"))
+    for candidates in (lambda rows: _around_centres(rows, 0), lambda rows: _around_centres(rows, 1), _all_apart):
+        found = stored(linked(candidates(labelled)), "similar")
+        if found.isEmpty():
+            continue
+        merged = found if groups is None else _between(found, groups)
+        joined = stored(connected_components(merged), "groups")
+        groups = joined if groups is None else stored(_relabelled(groups, joined), "groups")
+        labelled = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    return groups
+
+
 def grouped_by_stars(members: DataFrame, linked: Callable[[DataFrame], DataFrame], passes: int | None = None) -> DataFrame | None:
     """Components (id, component) of all links found among the ids that share a bucket, or None without a link.
 

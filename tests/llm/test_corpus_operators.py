@@ -128,6 +128,15 @@ def test_near_duplicate_groups_equal_brute_force(spark):
     assert near_duplicates.near_duplicate_groups(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_similar_lines_among_many_of_one_template(spark):
+    letters = lambda n: "".join(RANDOM.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    template = letters(60)
+    lines = [template + letters(40) for _ in range(150)]
+    lines += [line[:80] + "#" + line[81:] for line in lines]
+    found = line_dedup.repeated_lines(documents(spark, ["\n".join(lines)])).first()
+    assert found.places == list(range(150, 300))
+
+
 def test_repeated_lines_go_and_first_ones_stay(spark):
     line, other = prose(40), prose(30)
     texts = [f"{line}\n\n{other}", f"{prose(20)}\n{edited(line, 1)}", other, None, "", f"x\nx\n{prose(9)}"]
