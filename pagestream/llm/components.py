@@ -11,8 +11,8 @@ from pagestream.llm.stored import stored
 
 #: Members of a bucket that all others are compared with in the second pass.
 CENTRES = 4
-#: A sketch has a byte for each of 32 least hashes, as four longs. Of two sets whose similarity is 0.75, 24 agree on average, and seldom fewer than so many.
-AGREEING = 16
+#: A sketch has a byte for each of 32 least hashes, as four longs. Of two sets whose similarity is 0.75, 24 agree on average, and practically never fewer than so many.
+AGREEING = 8
 #: Members of a bucket that one task compares with all others.
 TILE = 1000
 

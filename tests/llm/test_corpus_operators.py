@@ -137,6 +137,13 @@ def test_similar_lines_among_many_of_one_template(spark):
     assert found.places == list(range(150, 300))
 
 
+def test_lines_just_similar_enough_are_nearly_all_found(spark):
+    lines = ["".join(RANDOM.choices("abcdefghijklmnopqrstuvwxyz", k=96)) for _ in range(400)]
+    changed = [line[:48] + "7" + line[49:] for line in lines]
+    found = line_dedup.repeated_lines(documents(spark, ["\n".join(lines + changed)])).first()
+    assert len(found.places) >= 396
+
+
 def test_repeated_lines_go_and_first_ones_stay(spark):
     line, other = prose(40), prose(30)
     texts = [f"{line}\n\n{other}", f"{prose(20)}\n{edited(line, 1)}", other, None, "", f"x\nx\n{prose(9)}"]
