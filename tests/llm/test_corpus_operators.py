@@ -138,12 +138,19 @@ def test_similar_lines_among_many_of_one_template(spark):
 
 
 def test_lines_just_similar_enough_are_nearly_all_found(spark):
-    lines = ["".join(RANDOM.choices("abcdefghijklmnopqrstuvwxyz", k=96)) for _ in range(400)]
-    changed = [line[:48] + "7" + line[49:] for line in lines]
+    lines = ["".join(RANDOM.choices("abcdefghijklmnopqrstuvwxyz", k=40)) for _ in range(400)]
+    changed = [line[:20] + "7" + line[21:] for line in lines]
     found = line_dedup.repeated_lines(documents(spark, ["\n".join(lines + changed)])).first()
     assert len(found.places) >= 396
 
 
+def test_ordinary_lines_with_one_changed_character_are_repeats(spark):
+    lines = ["".join(RANDOM.choices("abcdefghijklmnopqrstuvwxyz    ", k=n)).strip().ljust(n, "x") for n in range(40, 95)]
+    changed = [line[:len(line) // 2] + "7" + line[len(line) // 2 + 1:] for line in lines]
+    found = {r.doc_id: r.places for r in line_dedup.repeated_lines(documents(spark, ["\n".join(lines), "\n".join(changed)])).collect()}
+    assert found == {1: list(range(len(lines)))}
+
+
 def test_repeated_lines_go_and_first_ones_stay(spark):
     line, other = prose(40), prose(30)
     texts = [f"{line}\n\n{other}", f"{prose(20)}\n{edited(line, 1)}", other, None, "", f"x\nx\n{prose(9)}"]
