@@ -136,31 +136,3 @@ def grouped_in_buckets(members: DataFrame, sketches: DataFrame, linked: Callable
         groups = joined if groups is None else stored(_relabelled(groups, joined), "groups")
         labelled = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     return groups
-
-
-def grouped_by_stars(members: DataFrame, linked: Callable[[DataFrame], DataFrame], passes: int | None = None) -> DataFrame | None:
-    """Components (id, component) of all links found among the ids that share a bucket, or None without a link.
-
-    In each bucket only pairs with a few centres are candidates (a, b), so they grow
-    with the rows only; ``linked`` returns those that hold. The smallest member is the
-    centre at first. Buckets that still hold several components get ``CENTRES``
-    others, picked by hashes, until a pass adds no link, or for ``passes`` passes in all.
-    """
-    groups, turn = None, 0
-    labelled = members.withColumn("component", F.col("id"))
-    while True:
-        orders = [F.xxhash64("id", "bucket", F.lit(turn), F.lit(k)) for k in range(CENTRES)] if turn else [F.col("id")]
-        centres = labelled.groupBy("bucket").agg(F.array(*[F.min(F.struct(order.alias("order"), "id", "component")) for order in orders]).alias("centres"), F.min("component").alias("low"), F.max("component").alias("high"))
-        centres = centres.where("low < high").select("bucket", F.explode("centres").alias("centre"))
-        apart = labelled.join(centres, "bucket").where(F.col("component") != F.col("centre.component"))
-        pairs = apart.select(F.least("centre.id", "id").alias("a"), F.greatest("centre.id", "id").alias("b")).distinct()
-        found = stored(linked(pairs), "similar")
-        if found.isEmpty():
-            return groups
-        merged = found if groups is None else _between(found, groups)
-        joined = stored(connected_components(merged), "groups")
-        groups = joined if groups is None else stored(_relabelled(groups, joined), "groups")
-        turn += 1
-        if turn == passes:
-            return groups
-        labelled = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))

@@ -4,9 +4,9 @@ Every document's distinct five-word shingles are hashed once. The hash range is
 cut into bins, the least hash of each bin is one row of the signature, and an
 empty bin borrows from a non-empty one picked by a fixed random sequence (optimal
 densification). Bands of four rows make the buckets. Equal sets are first folded
-into one representative; within a bucket, members are linked only to its smallest
-one, so a bucket of n members gives n - 1 candidate pairs. Buckets that still hold
-several groups are tried again around other members, until a pass adds no link. Every candidate pair is checked on the complete sets.
+into one representative; within a bucket, members are first compared with a few of
+them only, which joins large groups by few pairs, then all that are still in different
+groups with each other. Every candidate pair is checked on the complete sets.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagestream.llm import bytescan
-from pagestream.llm.components import crowded, grouped_by_stars, similar_sets
+from pagestream.llm.components import crowded, grouped_in_buckets, similar_sets
 from pagestream.llm.stored import keep_rows_of, stored
 from pagestream.sources.files import table_path
 
@@ -50,8 +50,8 @@ def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
                 yield np.unique(hashes[bounds[k]:bounds[k + 1]])
 
 
-def band_keys(shingles: np.ndarray) -> np.ndarray:
-    """A bucket key for each band of the densified one-permutation signature of a non-empty sorted set."""
+def band_keys(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A bucket key for each band of the densified one-permutation signature of a non-empty sorted set, and a byte of each band's first row."""
     width = np.uint64((1 << 64) // BINS)
     first = np.searchsorted(shingles, np.arange(BINS, dtype=np.uint64) * width)
     least = shingles[np.minimum(first, len(shingles) - 1)]
@@ -66,19 +66,21 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     keys = np.arange(BANDS, dtype=np.uint64)
     for k in range(ROWS):
         keys = bytescan.mixed(keys * np.uint64(bytescan.BASE) + rows[:, k])
-    return keys
+    return keys, rows[:, 0].astype(np.uint8)
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, digests, bands = [], [], []
+        sizes, digests, bands, sketches = [], [], [], []
         for found in shingle_sets(batch.column("text")):
             sizes.append(len(found))
             digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None)
-            bands.append(band_keys(found).view(np.int64) if len(found) else None)
+            keys, sketch = band_keys(found) if len(found) else (None, None)
+            bands.append(keys.view(np.int64) if len(found) else None)
+            sketches.append(sketch.view(np.int64) if len(found) else None)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-            ["doc_id", "n_shingles", "content", "bands"])
+            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))],
+            ["doc_id", "n_shingles", "content", "bands", "sketch"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,15 +96,15 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     reach, the document itself included. Null, empty and wordless texts have no
     shingles and stay alone. doc_id must be distinct; other columns are ignored.
     """
-    signed = stored(documents.select("doc_id", "text").mapInArrow(_signatures, "doc_id long, n_shingles long, content binary, bands array<long>"), "signatures")
+    signed = stored(documents.select("doc_id", "text").mapInArrow(_signatures, "doc_id long, n_shingles long, content binary, bands array<long>, sketch array<long>"), "signatures")
     same = signed.where("content is not null").groupBy("content").agg(F.min("doc_id").alias("first_id"))
-    folded = stored(signed.drop("bands").join(same, "content", "left").select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id")), "folded")
+    folded = stored(signed.drop("bands", "sketch").join(same, "content", "left").select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id")), "folded")
     members = signed.join(folded.where("doc_id = first_id and n_shingles > 0").select("doc_id"), "doc_id").select(F.col("doc_id").alias("id"), F.explode("bands").alias("bucket"))
     members = stored(crowded(members), "buckets")
     sets = stored(keep_rows_of(documents.select("doc_id", "text"), stored(members.select(F.col("id").alias("doc_id")).distinct(), "candidates"), "doc_id")
                   .mapInArrow(_sets, "doc_id long, shingles array<long>"), "shingles")
 
-    groups = grouped_by_stars(members, lambda pairs: similar_sets(pairs, sets, SIMILARITY))
+    groups = grouped_in_buckets(members, signed.select(F.col("doc_id").alias("id"), "sketch"), lambda pairs: similar_sets(pairs, sets, SIMILARITY))
     if groups is None:
         return folded.select("doc_id", "n_shingles", F.col("first_id").alias("component_id"))
     return folded.join(groups.withColumnRenamed("id", "first_id"), "first_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))

@@ -151,6 +151,15 @@ def test_ordinary_lines_with_one_changed_character_are_repeats(spark):
     assert found == {1: list(range(len(lines)))}
 
 
+def test_every_link_in_a_crowded_bucket_is_found(spark):
+    passage = prose(70)
+    texts = [f"{passage} {prose(50)}" for _ in range(150)]
+    texts += [edited(t, 1) for t in texts[::3]]
+    sets = [{tuple(w[k:k + 5]) for k in range(len(w) - 4)} for w in (t.split(" ") for t in texts)]
+    rows = sorted(near_duplicates.near_duplicate_groups(documents(spark, texts)).collect())
+    assert [r.component_id for r in rows] == components(sets, 75)
+
+
 def test_repeated_lines_go_and_first_ones_stay(spark):
     line, other = prose(40), prose(30)
     texts = [f"{line}\n\n{other}", f"{prose(20)}\n{edited(line, 1)}", other, None, "", f"x\nx\n{prose(9)}"]
