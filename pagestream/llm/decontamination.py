@@ -70,7 +70,7 @@ class WindowSet:
         return hit, at[hit]
 
 
-def _scanner(held, cut: bool):
+def _scanner(held):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: WindowSet = held.value
         for batch in batches:
@@ -98,19 +98,26 @@ def _scanner(held, cut: bool):
                     spans[owner[a]].append({"start": int(index[a]), "end": int(index[b]) + 1})
                 columns = [ids.slice(row, end - row), pa.array(np.bincount(owner, minlength=end - row).astype(np.int64)), pa.array(spans, _HITS), pa.array([sorted(x) for x in items_of], pa.list_(pa.int64()))]
                 names = ["doc_id", "n_words", "hits", "items"]
-                if cut:
-                    parts: list[list[bytes]] = [[] for _ in range(end - row)]
-                    begin = offsets[:-1].tolist()
-                    for a, b in zip(turn.tolist(), stop.tolist()):
-                        parts[owner[a]].append(data[begin[owner[a]]:starts[a]].tobytes())
-                        begin[owner[a]] = int(ends[b])
-                    clean = [b"".join([*p, data[a:b].tobytes()]).decode() if p else None for p, a, b in zip(parts, begin, offsets[1:].tolist())]
-                    columns.append(pa.array(clean, pa.string()))
-                    names.append("clean_text")
                 yield pa.RecordBatch.from_arrays(columns, names)
     return scan
 
 
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text without the word ranges in ``hits``."""
+    for batch in batches:
+        ids, hits = batch.column("doc_id"), batch.column("hits").to_pylist()
+        for row, end, data, offsets in bytescan.text_slices(batch.column("text")):
+            _, owner, starts, ends = bytescan.words(data, offsets, FINDING)
+            first, clean = np.searchsorted(owner, np.arange(end - row)), []
+            for k in range(end - row):
+                parts, begin = [], offsets[k]
+                for hit in hits[row + k]:
+                    parts.append(data[begin:starts[first[k] + hit["start"]]].tobytes())
+                    begin = ends[first[k] + hit["end"] - 1]
+                clean.append(b"".join([*parts, data[begin:offsets[k + 1]].tobytes()]).decode())
+            yield pa.RecordBatch.from_arrays([ids.slice(row, end - row), pa.array(clean, pa.string())], ["_hit_id", "_clean"])
+
+
 RESULT = "doc_id long, n_words long, hits array<struct<start:long,end:long>>, items array<long>"
 
 
@@ -131,9 +138,9 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, block_windows
     windows = stored(benchmark_windows(benchmark), "benchmark-windows")
     blocks = -(-windows.count() // block_windows) or 1
     texts = documents.select("doc_id", "text")
-    scans = [texts.mapInArrow(_scanner(_held(windows, blocks, k), False), RESULT) for k in range(blocks)]
     if blocks == 1:
-        return scans[0]
+        return texts.mapInArrow(_scanner(_held(windows, 1, 0)), RESULT)
+    scans = [texts.mapInArrow(_scanner(_held(windows, blocks, k)), RESULT) for k in range(blocks)]
     every = scans[0]
     for more in scans[1:]:
         every = every.union(more)
@@ -154,17 +161,17 @@ def remove_contamination(documents: DataFrame, benchmark: DataFrame, block_windo
     """The documents with every benchmark passage cut out of ``text``; all columns stay.
 
     A document that was nothing but benchmark text (no word is left) goes. All
-    others stay, untouched where they hold no passage. A benchmark of several
-    blocks is removed block by block.
+    others stay, untouched where they hold no passage. The hits of all blocks are
+    found on the unchanged text and cut at once. Texts are told apart by a hash of
+    their own, so documents without an id are cleaned too.
     """
-    windows = stored(benchmark_windows(benchmark), "benchmark-windows")
-    blocks = -(-windows.count() // block_windows) or 1
-    for k in range(blocks):
-        found = documents.select("doc_id", "text").mapInArrow(_scanner(_held(windows, blocks, k), True), f"{RESULT}, clean_text string")
-        hit = stored(found.where("clean_text is not null").select(F.col("doc_id").alias("_hit_id"), F.col("clean_text").alias("_clean")), "contaminated")
-        documents = documents.join(hit, F.col("doc_id") == F.col("_hit_id"), "left").withColumn("text", F.coalesce("_clean", "text"))
-        documents = documents.where("_hit_id is null or _clean rlike '[^\\\\x00-\\\\x2F\\\\x3A-\\\\x40\\\\x5B-\\\\x60\\\\x7B-\\\\x7F]'").drop("_hit_id", "_clean")
-    return documents
+    texts = documents.select(F.xxhash64("text").alias("doc_id"), "text")
+    found = find_contamination(texts, benchmark, block_windows).where("size(hits) > 0").select("doc_id", "hits")
+    found = stored(found.dropDuplicates(["doc_id"]), "contaminated")
+    hit = texts.join(found, "doc_id").dropDuplicates(["doc_id"]).mapInArrow(_cut, "_hit_id long, _clean string")
+    hit = stored(hit, "cleaned")
+    documents = documents.join(hit, F.xxhash64("text") == F.col("_hit_id"), "left").withColumn("text", F.coalesce("_clean", "text"))
+    return documents.where("_hit_id is null or _clean rlike '[^\\\\x00-\\\\x2F\\\\x3A-\\\\x40\\\\x5B-\\\\x60\\\\x7B-\\\\x7F]'").drop("_hit_id", "_clean")
 
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -210,3 +210,12 @@ def test_contamination_equals_brute_force(spark, block):
     clean = decontamination.remove_contamination(documents(spark, texts), bench, block)
     assert decontamination.find_contamination(clean, bench).where("size(hits) > 0").count() == 0
     assert {r.doc_id for r in clean.collect()} >= {0, 1, 2, 3, 7}
+
+
+def test_passages_are_cut_whole_for_any_number_of_blocks(spark):
+    item = prose(40)
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    docs = documents(spark, [item, f"before {item} after", "apart"])
+    for block in (5, 1_000_000):
+        clean = {r.doc_id: r.text.split() for r in decontamination.remove_contamination(docs, bench, block).collect()}
+        assert clean == {1: ["before", "after"], 2: ["apart"]}
