@@ -111,9 +111,13 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest doc_id, with all its columns."""
-    kept = stored(near_duplicate_groups(documents).where("doc_id = component_id").select("doc_id"), "kept")
-    return keep_rows_of(documents, kept, "doc_id")
+    """One document of each group of near-duplicates, the one with the smallest doc_id, with all its columns.
+
+    Documents without an id are not compared and all stay.
+    """
+    named = documents.where("doc_id is not null")
+    kept = stored(near_duplicate_groups(named).where("doc_id = component_id").select("doc_id"), "kept")
+    return keep_rows_of(named, kept, "doc_id").select(documents.columns).union(documents.where("doc_id is null"))
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -182,7 +182,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_
     return ToxicityModel([r.text or "" for r in rows], [r.toxic for r in rows])
 
 
-def _scorer(held):
+def _scorer(held, below: float | None = None):
+    """Scores and spans of each text or, with ``below``, the whole rows whose score is less."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model: ToxicityModel = held.value
         known = model.emissions()
@@ -202,6 +203,9 @@ def _scorer(held):
                     chance = marginals(odds, np.append(True, owner[1:] != owner[:-1]), model.transition)
                 total = np.bincount(owner, chance ** 2, len(sizes))
                 scores = 1 / (1 + np.exp(-(model.scale * model.evidence(total) + model.offset)))
+                if below is not None:
+                    yield batch.slice(begin, len(sizes)).filter(pa.array(scores < below))
+                    continue
                 spans: list[list[dict]] = [[] for _ in sizes]
                 hot = chance >= 0.5
                 for k in np.unique(owner[hot]).tolist():
@@ -224,6 +228,12 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(_scorer(held), "doc_id long, score double, spans array<struct<start:int,end:int>>")
 
 
+def drop_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The documents with a score below one half, with all their columns; those without an id are judged like all others."""
+    held = documents.sparkSession.sparkContext.broadcast(model)
+    return documents.mapInArrow(_scorer(held, 0.5), documents.schema)
+
+
 def held_out():
     """Whether a document is kept from training: one in five, by the CRC-32 of its id."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0

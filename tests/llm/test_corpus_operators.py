@@ -219,3 +219,16 @@ def test_passages_are_cut_whole_for_any_number_of_blocks(spark):
     for block in (5, 1_000_000):
         clean = {r.doc_id: r.text.split() for r in decontamination.remove_contamination(docs, bench, block).collect()}
         assert clean == {1: ["before", "after"], 2: ["apart"]}
+
+
+def test_documents_without_an_id_stay(spark):
+    # made-up insult: "zork"
+    texts = [prose(30) + (" zork " if i % 2 else " ") + prose(9) for i in range(60)]
+    docs = documents(spark, texts)
+    model = toxicity.fit_toxicity(docs, docs.select("doc_id", F.expr("cast(doc_id % 2 as int)").alias("toxic")))
+    unnamed = docs.withColumn("doc_id", F.expr("if(doc_id < 4, null, doc_id)"))
+    clean = toxicity.drop_toxic(unnamed, model)
+    assert sorted(r.text for r in clean.where("doc_id is null").collect()) == sorted([texts[0], texts[2]])
+    assert near_duplicates.drop_near_duplicates(clean).where("doc_id is null").count() == 2
+    bench = spark.createDataFrame([(1, texts[0])], "item_id long, text string")
+    assert decontamination.remove_contamination(clean, bench).where("doc_id is null").count() == 1
