@@ -41,6 +41,11 @@ SCHEMES = ("http://", "https://", "ftp://")
 URL = re.compile(r"[A-Za-z0-9](?:[A-Za-z0-9.-]*[A-Za-z0-9])?(?::[0-9]+)?(?:[/?#][^\s<>\"']*)?")
 CUES = ("iban", "account", "acct", "konto", "passport")
 NUMBER = re.compile(r"(?: (?:no|number|nr)\.?)?[ :#=]{0,3}([A-Za-z]{0,4}[0-9](?:[ -]?[A-Za-z0-9]){4,33})")
+#: Characters in an IBAN by country code.
+IBAN_LENGTHS = {code: int(size) for size, codes in (line.split(":") for line in (
+    "15:NO", "16:BE", "18:DK FI FK FO GL NL SD", "19:MK SI", "20:AT BA EE KZ LT LU MN XK", "21:CH HR LI LV", "22:BG BH CR DE GB GE IE ME RS VA",
+    "23:AE GI IL IQ OM SO TL", "24:AD CZ ES MD PK SA SE SK TN VG", "25:LY PT ST", "26:IS TR", "27:BI DJ FR GR IT MC MR SM",
+    "28:AL AZ BY CY DO GT HN HU LB NI PL SV", "29:BR EG PS QA UA", "30:JO KW MU YE", "31:MT SC", "32:LC", "33:RU")) for code in codes.split()}
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
@@ -80,6 +85,26 @@ def valid_iban(number: str) -> bool:
     return 15 <= len(packed) <= 34 and packed[:2].isalpha() and int(turned) % 97 == 1
 
 
+def iban_end(number: str) -> int:
+    """Where the IBAN that ``number`` begins with ends, or 0; for unlisted countries, the last end of a group with a right checksum."""
+    at = [m.end() for m in re.finditer("[A-Za-z0-9]", number)]
+    groups = [m.end() for m in re.finditer("[A-Za-z0-9]+", number)]
+    size = IBAN_LENGTHS.get(number[:2].upper())
+    ends = groups[::-1] if size is None else [at[size - 1]] if size <= len(at) and at[size - 1] in groups else []
+    return next((end for end in ends if valid_iban(number[:end])), 0)
+
+
+def number_end(number: str) -> int:
+    """The end of the last group with a digit; a group of letters that are not all capitals belongs to the text after the number."""
+    end = 0
+    for group in re.finditer("[A-Za-z0-9]+", number):
+        if any(c in DIGITS for c in group[0]):
+            end = group.end()
+        elif not group[0].isupper():
+            break
+    return end
+
+
 def expand(text: str, at: int, kind: str, done: int) -> tuple[list[tuple[int, int]], int]:
     """Spans of ``kind`` in the run of allowed characters around ``at``, and where that run ends."""
     allowed, least = RUNS[kind]
@@ -101,9 +126,12 @@ def follow(text: str, at: int, kind: str, size: int) -> tuple[list[tuple[int, in
             return [], at
         return [(at - size, at + len(m.group().rstrip(".,;:!?)")))], m.end()
     m = NUMBER.match(text, at)
-    if not m or sum(c in DIGITS for c in m[1]) < 5 or text[at - size:at].lower() == "iban" and not valid_iban(m[1]):
+    if not m:
+        return [], at
+    size = iban_end(m[1]) or (0 if text[at - size:at].lower() == "iban" else number_end(m[1]))
+    if sum(c in DIGITS for c in m[1][:size]) < 5:
         return [], at
-    return [m.span(1)], m.end()
+    return [(m.start(1), m.start(1) + size)], m.start(1) + size
 
 
 def spans_of(text: str) -> list[tuple[str, int, int]]:

@@ -37,6 +37,14 @@ def test_personal_data_matches_whole_text_patterns(spark):
     assert {s[0] for s in found[4]} >= {"url", "account"}
 
 
+def test_account_numbers_end_before_the_words_that_follow():
+    # made-up numbers
+    for text, number in [("IBAN DE89 3704 0044 0532 0130 00 for rent", "DE89 3704 0044 0532 0130 00"), ("account 1234 5678 is closed now", "1234 5678"),
+                         ("account 12345678 for 3 months", "12345678"), ("Konto GB29 NWBK 6016 1331 9268 19 of 2 people", "GB29 NWBK 6016 1331 9268 19")]:
+        assert [text[a:b] for kind, a, b in personal_data.spans_of(text) if kind == "account"] == [number]
+    assert not [s for s in personal_data.spans_of("IBAN DE88 3704 0044 0532 0130 00 for rent") if s[0] == "account"]
+
+
 def test_token_ids_equal_whole_text_encoding_in_any_chunks(spark, monkeypatch):
     monkeypatch.setattr(byte_bpe, "OVERLAP", 40)
     texts = [None, "", "a" * 900, " " * 700, "we'll   they'd\t\n\n" * 60, prose(300), "漢字かな" * 200]
