@@ -126,6 +126,14 @@ def _held(windows: DataFrame, blocks: int, block: int):
     return windows.sparkSession.sparkContext.broadcast(WindowSet(rows))
 
 
+def _block_hits(texts: DataFrame, windows: DataFrame, blocks: int, block: int) -> DataFrame:
+    """The stored hits of one block, whose windows are released before the next block is collected."""
+    held = _held(windows, blocks, block)
+    hits = stored(texts.mapInArrow(_scanner(held), RESULT), "block-hits")
+    held.destroy()
+    return hits
+
+
 def find_contamination(documents: DataFrame, benchmark: DataFrame, block_windows: int = BLOCK_WINDOWS) -> DataFrame:
     """``doc_id, n_words, hits, items`` for every document.
 
@@ -140,7 +148,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, block_windows
     texts = documents.select("doc_id", "text")
     if blocks == 1:
         return texts.mapInArrow(_scanner(_held(windows, 1, 0)), RESULT)
-    scans = [texts.mapInArrow(_scanner(_held(windows, blocks, k)), RESULT) for k in range(blocks)]
+    scans = [_block_hits(texts, windows, blocks, k) for k in range(blocks)]
     every = scans[0]
     for more in scans[1:]:
         every = every.union(more)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 
@@ -240,3 +241,15 @@ def test_documents_without_an_id_stay(spark):
     assert near_duplicates.drop_near_duplicates(clean).where("doc_id is null").count() == 2
     bench = spark.createDataFrame([(1, texts[0])], "item_id long, text string")
     assert decontamination.remove_contamination(clean, bench).where("doc_id is null").count() == 1
+
+
+def test_one_block_of_windows_is_held_at_a_time(spark, monkeypatch):
+    held, hold = [], decontamination._held
+    def watched(*block):
+        assert not any(os.path.exists(h._path) for h in held)
+        held.append(hold(*block))
+        return held[-1]
+    monkeypatch.setattr(decontamination, "_held", watched)
+    bench = spark.createDataFrame([(1, prose(40))], "item_id long, text string")
+    assert decontamination.find_contamination(documents(spark, [prose(20)]), bench, 10).count() == 1
+    assert len(held) > 1
