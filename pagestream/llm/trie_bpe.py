@@ -15,8 +15,8 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from functools import cached_property, lru_cache
 
 import pyarrow as pa
 import regex
@@ -29,7 +29,7 @@ from pagestream.sources.files import table_path
 
 MODEL = "byte_bpe_50k.json"
 #: A task forgets its words and starts a new trie beyond so many of either.
-KNOWN_WORDS, NODES = 500_000, 1_000_000
+KNOWN_WORDS, NODES = 300_000, 800_000
 #: Longer words share nothing worth keeping and leave the trie again.
 LONG_WORD = 200
 #: Characters outside the long settled ranges may be letters in one Unicode version only; texts with them are split by the tokenizer itself.
@@ -44,34 +44,50 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
 
 
+def read_model(path: str) -> tuple[dict, dict[str, int]]:
+    """The BPE model of a tokenizer file, and the ids of its added tokens."""
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    return content["model"], {t["content"]: t["id"] for t in content["added_tokens"]}
+
+
+@lru_cache(2)
+def token_bytes(path: str) -> list[bytes]:
+    """The bytes of each id; ids without a token have none."""
+    model, added = read_model(path)
+    code = byte_characters()
+    table = [b""] * (max([*model["vocab"].values(), *added.values()]) + 1)
+    for token, i in model["vocab"].items():
+        table[i] = bytes(map(code.__getitem__, token))
+    for text, i in added.items():
+        table[i] = text.encode()
+    return table
+
+
 class Vocabulary:
     """Tokens and merges of a byte-level BPE model file, and an automaton that finds the tokens ending at a byte."""
 
     def __init__(self, path: str) -> None:
-        with open(path, encoding="utf-8") as file:
-            content = json.load(file)
-        code = byte_characters()
-        ids = content["model"]["vocab"]
-        added = {t["content"]: t["id"] for t in content["added_tokens"]}
-        self.added = {text: array("I", [i]).tobytes() for text, i in added.items()}
-        self.token_bytes = [b""] * (max([*ids.values(), *added.values()]) + 1)
-        for token, i in ids.items():
-            self.token_bytes[i] = bytes(map(code.__getitem__, token))
+        model, added = read_model(path)
+        ids = model["vocab"]
+        self.path, self.added = path, {text: array("I", [i]).tobytes() for text, i in added.items()}
+        self.token_bytes = token_bytes(path)
         self.id_of = {self.token_bytes[i]: i for i in ids.values()}
-        for text, i in added.items():
-            self.token_bytes[i] = text.encode()
-        self.rank: dict[tuple[int, int], int] = {}
+        self.rank: dict[int, int] = {}
         self.made = [(-1, 0, 0)] * len(self.token_bytes)  # rank and parts of the merge that makes a token; bytes have none
-        for rank, (left, right) in enumerate(content["model"]["merges"]):
-            pair = ids[left], ids[right]
-            self.rank[pair] = rank
-            self.made[ids[left + right]] = (rank, *pair)
-        self.split = Tokenizer.from_file(path).pre_tokenizer.pre_tokenize_str
+        for rank, (left, right) in enumerate(model["merges"]):
+            self.rank[ids[left] << 32 | ids[right]] = rank
+            self.made[ids[left + right]] = (rank, ids[left], ids[right])
         self.beginnings = {t[:n] for t in self.id_of for n in range(len(t) + 1)}
         self.states, self.ends, self.numbers = [b""], [()], {b"": 0}
         self.steps: dict[int, int] = {}
         self.borders: dict[int, bool] = {}
 
+    @cached_property
+    def split(self) -> Callable:
+        """The library's own pre-tokenizer, which only unusual texts need."""
+        return Tokenizer.from_file(self.path).pre_tokenizer.pre_tokenize_str
+
     def step(self, state: int, byte: int) -> int:
         """The longest beginning of a token that the text so far ends with, after one more byte."""
         tail = self.states[state] + bytes([byte])
@@ -94,7 +110,7 @@ class Vocabulary:
         border = left << 32 | right
         left_until = right_until = len(self.rank)
         while True:
-            joins = self.rank.get((left, right))
+            joins = self.rank.get(left << 32 | right)
             if joins is not None and joins < left_until and joins <= right_until:
                 return self.borders.setdefault(border, False)
             (left_made, _, left_end), (right_made, right_start, _) = self.made[left], self.made[right]
@@ -221,7 +237,7 @@ def decode(encoded: DataFrame, model: str) -> DataFrame:
     Bytes that are not UTF-8, as where a character's tokens are incomplete, become U+FFFD.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of = encoder(model).vocabulary.token_bytes.__getitem__
+        of = token_bytes(model).__getitem__
         for batch in batches:
             texts = [b"".join(map(of, array("I", ids.as_py()))).decode("utf-8", "replace") for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
