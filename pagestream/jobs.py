@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagestream.functions.columns import dt_text_prefilter, iso_instant, parse_utc
-from pagestream.operators import analytics, approx, audit, classifier, lookups, parse, reports, tables
-from pagestream.plans import ingest, refresh
+from pagestream.operators import analytics, answers, approx, audit, classifier, duplicates, lookups, parse, reports, tables
+from pagestream.plans import history, hourly, ingest, refresh
+from pagestream.plans.hourly import HourlyCounts
 from pagestream.plans.store import KeyedTableStore, scan_domain_stats
 from pagestream.schemas import ARCHIVED_EVENT, FEED_MESSAGE
 from pagestream.session import new_run_dir, shared_dir, use_utc
@@ -162,24 +163,36 @@ def dropped_event_profile(spark: SparkSession, base: str) -> DataFrame:
     return audit.dropped_event_profile(archive(spark, base))
 
 
-def table_domain_pages(spark: SparkSession, base: str) -> DataFrame:
-    return tables.domain_pages(clean_events(spark, base))
+def _written_table(spark: SparkSession, base: str, name: str, out: str | None) -> DataFrame:
+    """Write one keyed table from the archive under ``out`` and read it back."""
+    store = KeyedTableStore(spark, out or new_run_dir(spark, name))
+    store.build(clean_events(spark, base), names=[name])
+    return store.read(name)
 
 
-def table_user_pages(spark: SparkSession, base: str) -> DataFrame:
-    return tables.user_pages(clean_events(spark, base), version=False)
+def table_domain_pages(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Pages per domain."""
+    return _written_table(spark, base, "domain_pages", out)
 
 
-def table_pages_by_id(spark: SparkSession, base: str) -> DataFrame:
-    return tables.pages_by_id(clean_events(spark, base), version=False)
+def table_user_pages(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Pages per user with their latest titles; the stored table also keeps their version."""
+    return _written_table(spark, base, "user_pages", out).drop("created_at")
 
 
-def table_pages_by_date(spark: SparkSession, base: str) -> DataFrame:
-    return tables.pages_by_date(clean_events(spark, base))
+def table_pages_by_id(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Pages by id and domain with their latest titles; the stored table also keeps their version."""
+    return _written_table(spark, base, "pages_by_id", out).drop("created_at")
 
 
-def table_domain_stats(spark: SparkSession, base: str) -> DataFrame:
-    return tables.domain_stats(clean_events(spark, base))
+def table_pages_by_date(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Each user's page creations over time, stored by event date."""
+    return _written_table(spark, base, "pages_by_date", out)
+
+
+def table_domain_stats(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The creation log of all domains, stored by event date."""
+    return _written_table(spark, base, "domain_stats", out)
 
 
 def latest_by_key(spark: SparkSession, base: str) -> DataFrame:
@@ -194,16 +207,21 @@ def all_domains(spark: SparkSession, base: str) -> DataFrame:
     return lookups.all_domains(tables.domain_pages(clean_events(spark, base)))
 
 
+def _events_where(spark: SparkSession, base: str, field: str, value: int | str) -> DataFrame:
+    """Clean events with one value in a payload field, tested in the scan of the archive."""
+    return parse.archive_clean_events(archive(spark, base).where(F.col(field) == F.lit(value)))
+
+
 def pages_of_user(spark: SparkSession, base: str, user_id: int = DEFAULT_USER) -> DataFrame:
-    return lookups.pages_of_user(tables.user_pages(clean_events(spark, base)), user_id)
+    return lookups.pages_of_user(tables.user_pages(_events_where(spark, base, "performer.user_id", user_id)), user_id)
 
 
 def page_lookup(spark: SparkSession, base: str, page_id: int = DEFAULT_PAGE) -> DataFrame:
-    return lookups.page_lookup(tables.pages_by_id(clean_events(spark, base)), page_id)
+    return lookups.page_lookup(tables.pages_by_id(_events_where(spark, base, "page_id", page_id)), page_id)
 
 
 def domain_page_count(spark: SparkSession, base: str, domain: str = DEFAULT_DOMAIN) -> DataFrame:
-    return lookups.domain_page_count(tables.domain_pages(clean_events(spark, base)), domain)
+    return lookups.domain_page_count(tables.domain_pages(_events_where(spark, base, "meta.domain", domain)), domain)
 
 
 def domain_page_count_all(spark: SparkSession, base: str) -> DataFrame:
@@ -429,17 +447,16 @@ def append_then_compact(spark: SparkSession, base: str) -> DataFrame:
     return ingest.append_then_compact(spark, archive(spark, base), root)
 
 
-def page_store_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """Merge archived events into the page store, written as the new version of the store."""
-    out = new_run_dir(spark, "page-store")
+def page_store_upsert(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Merge archived events into the page store under ``out``, which starts from the given one."""
+    use_utc(spark)
     stored = spark.read.parquet(table_path(base, "page_store"))
-    ingest.upsert_page_store(stored, clean_events(spark, base)).write.mode("overwrite").parquet(f"{out}/store")
-    return spark.read.parquet(f"{out}/store")
+    return ingest.merge_page_store(spark, out or new_run_dir(spark, "page-store"), stored, clean_events(spark, base))
 
 
 def domain_page_list(spark: SparkSession, base: str, domain: str = DEFAULT_DOMAIN) -> DataFrame:
     """The pages of one domain with their latest titles, by page id."""
-    return lookups.domain_page_list(tables.pages_by_id(clean_events(spark, base)), domain)
+    return lookups.domain_page_list(tables.pages_by_id(_events_where(spark, base, "meta.domain", domain)), domain)
 
 
 def keyed_table_scan(spark: SparkSession, base: str, domain: str = DEFAULT_DOMAIN,
@@ -543,11 +560,11 @@ def stream_parse_quarantine(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_restart_resume(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """The ingest stream stopped, crashed after a write and restarted from its checkpoint until drained."""
+    """The ingest stream stopped half-way and restarted from its checkpoint until drained."""
     out = out or new_run_dir(spark, "restart")
     source = _feed_stream(spark, base, out)
     job = stream_ingest.FeedIngest(spark, f"{out}/sink", f"{out}/checkpoint", compact_every=3)
-    stream_ingest.run_with_restarts(job, source)
+    stream_ingest.run_with_stop(job, source)
     return job.events().drop("batch_id")
 
 
@@ -579,3 +596,77 @@ def stream_replay_late(spark: SparkSession, base: str) -> DataFrame:
     query, store = aggregates.replay_into_domain_stats(spark, _archive_stream(spark, base, out).drop("arrival"), out)
     query.awaitTermination()
     return store.read("domain_stats")
+
+
+def backfill_with_live_ingest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Stream the archive and the live feed into the same five keyed tables; returns the pages by id."""
+    out = out or new_run_dir(spark, "backfill")
+    source = _feed_stream(spark, base, f"{out}/feed")
+    replay.stage_in_row_order(archive(spark, base), STREAM_SEGMENTS, f"{out}/archive/source")
+    archived = parse.archive_clean_events(replay.file_stream(spark, f"{out}/archive/source", ARCHIVED_EVENT))
+    live = stream_ingest.FeedIngest(spark, f"{out}/sink", f"{out}/feed/checkpoint")
+    queries = [live.start(source()), stream_ingest.backfill(live.store, archived, f"{out}/archive/checkpoint")]
+    for query in queries:
+        query.awaitTermination()
+    live.store.compact_all()
+    return live.store.read("pages_by_id")
+
+
+# ---------------------------------------------------------------------------
+# Reports as they were seen
+# ---------------------------------------------------------------------------
+
+def _hourly_counts(spark: SparkSession, base: str, out: str) -> HourlyCounts:
+    """The archive streamed into stored hourly counts."""
+    counts = HourlyCounts(spark, f"{out}/hourly")
+    aggregates.keep_hourly_counts(counts, _archive_stream(spark, base, out), f"{out}/checkpoint").awaitTermination()
+    return counts
+
+
+def hourly_domain_stats_stream_refresh(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The hourly report snapshot, refreshed from streamed counts with what had arrived by then."""
+    out = new_run_dir(spark, "stream-refresh")
+    counts, snapshots = _hourly_counts(spark, base, out), refresh.SnapshotStore(spark, f"{out}/snapshots")
+    refresh.refresh_from_counts(snapshots, counts, as_of)
+    return snapshots.read("domain_stats")
+
+
+def hourly_stats_revisions(spark: SparkSession, base: str) -> DataFrame:
+    """Each change of an hourly domain count, by the hour in which the pages arrived."""
+    return hourly.revisions(_hourly_counts(spark, base, new_run_dir(spark, "revisions")).cells())
+
+
+def report_snapshot_history(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The report documents of every hourly refresh, stored by refresh hour under ``out``."""
+    kept = history.RefreshHistory(spark, out or new_run_dir(spark, "refresh-history"))
+    kept.store(history.refresh_documents(clean_events_with_arrival(spark, base, whole_seconds=False)))
+    return kept.read()
+
+
+# ---------------------------------------------------------------------------
+# Answers from stored tables, duplicates and retention
+# ---------------------------------------------------------------------------
+
+def lookup_log_replay(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Status and result size of every logged request, answered from the stored keyed tables."""
+    names = ["user_pages", "pages_by_id", "domain_pages", "pages_by_date"]
+    store = KeyedTableStore(spark, out or new_run_dir(spark, "log-replay"))
+    store.build(clean_events(spark, base), names)
+    return answers.answer_requests(lookup_log(spark, base), {name: store.read(name) for name in names})
+
+
+def duplicate_page_candidates(spark: SparkSession, base: str) -> DataFrame:
+    """Pages that look like an older page of their domain, over the page store and the archive."""
+    use_utc(spark)
+    pages = ingest.upsert_page_store(spark.read.parquet(table_path(base, "page_store")), clean_events(spark, base))
+    return duplicates.duplicate_candidates(pages)
+
+
+def new_user_retention(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.new_user_retention(clean_events(spark, base))
+
+
+def user_pages_by_domain(spark: SparkSession, base: str, user_id: int | None = None) -> DataFrame:
+    """Pages per user and domain with their latest titles, of one user or of all."""
+    events = clean_events(spark, base) if user_id is None else _events_where(spark, base, "performer.user_id", user_id)
+    return analytics.user_pages_by_domain(events)

@@ -279,3 +279,84 @@ SELECT user_id, count(*) AS pages,
 FROM pages_by_date p GROUP BY user_id"""
 DOMAIN_PAGE_LIST_SQL = _CLEAN + """
 SELECT page_id, page_title FROM pages_by_id WHERE domain = 'data.wikifolio.example' ORDER BY page_id"""
+NEW_USER_RETENTION_SQL = _CLEAN + """
+, days AS (SELECT DISTINCT user_id, CAST(created_at AS DATE) AS day FROM clean),
+firsts AS (SELECT user_id, min(day) AS first_day FROM days GROUP BY 1),
+sizes AS (SELECT first_day, count(*) AS new_users FROM firsts GROUP BY 1)
+SELECT first_day, CAST(day - first_day AS INT) AS days_since, new_users, count(*) AS active_users
+FROM days JOIN firsts USING (user_id) JOIN sizes USING (first_day) GROUP BY ALL"""
+USER_PAGES_BY_DOMAIN_SQL = _CLEAN + """
+SELECT user_id, domain, page_id, page_title FROM clean QUALIFY row_number() OVER
+  (PARTITION BY user_id, domain, page_id ORDER BY created_at DESC, page_title DESC) = 1"""
+_ARRIVED_KEYS = """
+, arrived_keys AS (
+  SELECT domain, created_at, user_is_bot, page_id, date_trunc('hour', created_at) AS time_start,
+         CASE WHEN bool_or(arrival_exact IS NULL) THEN NULL ELSE min(arrival_exact) END AS first_arrival
+  FROM clean GROUP BY ALL)
+"""
+HOURLY_STATS_REVISIONS_SQL = _CLEAN + _ARRIVED_KEYS + """
+, cells AS (SELECT date_trunc('hour', first_arrival) AS arrived_hour, time_start, domain, count(*) AS added_pages,
+                   count(*) FILTER (WHERE user_is_bot) AS bots FROM arrived_keys GROUP BY ALL)
+SELECT arrived_hour, time_start, domain, added_pages,
+       CAST(sum(added_pages) OVER so_far AS BIGINT) AS created_pages, CAST(sum(bots) OVER so_far AS BIGINT) AS created_by_bots
+FROM cells WINDOW so_far AS (PARTITION BY time_start, domain ORDER BY arrived_hour NULLS FIRST ROWS UNBOUNDED PRECEDING)"""
+HOURLY_DOMAIN_STATS_REFRESH_SQL = _CLEAN + _ARRIVED_KEYS + """
+, h AS (SELECT time_start, domain, count(*) AS created_pages FROM arrived_keys
+        WHERE time_start >= TIMESTAMP '2026-03-09 05:00:00' AND time_start < TIMESTAMP '2026-03-09 11:00:00'
+          AND (first_arrival IS NULL OR first_arrival < TIMESTAMP '2026-03-09 12:00:00') GROUP BY ALL)
+SELECT strftime(time_start, '%Y-%m-%dT%H:00') AS time_start, strftime(time_start + INTERVAL 1 HOUR, '%Y-%m-%dT%H:00') AS time_end,
+       list({'domain': domain, 'created_pages': created_pages} ORDER BY domain) AS statistics
+FROM h GROUP BY h.time_start"""
+# Every refresh recounts the rows it sees; the last part nests them.
+REPORT_SNAPSHOT_HISTORY_SQL = _CLEAN + """
+, seen AS (SELECT date_trunc('hour', created_at) + to_hours(n) AS refresh_at, date_trunc('hour', created_at) AS hour, clean.*
+           FROM clean, (SELECT unnest(generate_series(2, 7)) AS n)
+           WHERE arrival_exact IS NULL OR arrival_exact < date_trunc('hour', created_at) + to_hours(n)),
+seen_stats AS (SELECT DISTINCT refresh_at, hour, domain, created_at, user_is_bot, page_id FROM seen),
+hourly AS (SELECT refresh_at, hour, domain, count(*) AS pages FROM seen_stats GROUP BY ALL),
+bots AS (SELECT refresh_at, domain, count(*) AS pages FROM seen_stats WHERE user_is_bot GROUP BY ALL),
+seen_pages AS (SELECT refresh_at, user_id, created_at, page_id, page_title, user_text FROM seen QUALIFY row_number() OVER
+  (PARTITION BY refresh_at, user_id, created_at, page_id ORDER BY page_title DESC, user_text DESC) = 1),
+ranked AS (SELECT refresh_at, user_id, first(user_text ORDER BY created_at, page_id) AS user_name,
+                  list(page_title ORDER BY created_at, page_id) AS page_titles, count(*) AS total_pages
+           FROM seen_pages GROUP BY refresh_at, user_id
+           QUALIFY row_number() OVER (PARTITION BY refresh_at ORDER BY count(*) DESC, user_id) <= 20),
+refreshes AS (SELECT DISTINCT refresh_at, strftime(refresh_at - INTERVAL 7 HOUR, '%Y-%m-%dT%H:00') AS time_start,
+                     strftime(refresh_at - INTERVAL 1 HOUR, '%Y-%m-%dT%H:00') AS time_end FROM seen)
+SELECT refresh_at, 'domain_stats' AS report, strftime(hour, '%Y-%m-%dT%H:00') AS time_start,
+       strftime(hour + INTERVAL 1 HOUR, '%Y-%m-%dT%H:00') AS time_end,
+       list({'domain': domain, 'pages': pages} ORDER BY domain) AS statistics, NULL AS users
+FROM hourly GROUP BY refresh_at, hour
+UNION ALL
+SELECT refresh_at, 'bot_stats', time_start, time_end,
+       coalesce(list({'domain': domain, 'pages': pages} ORDER BY domain) FILTER (WHERE domain IS NOT NULL), []), NULL
+FROM refreshes LEFT JOIN bots USING (refresh_at) GROUP BY ALL
+UNION ALL
+SELECT refresh_at, 'top_users', time_start, time_end, NULL,
+       list({'user_id': user_id, 'user_name': user_name, 'page_titles': page_titles, 'total_pages': total_pages}
+            ORDER BY total_pages DESC, user_id)
+FROM refreshes JOIN ranked USING (refresh_at) GROUP BY ALL"""
+LOOKUP_LOG_REPLAY_SQL = _CLEAN + r"""
+, reqs AS (
+  SELECT *, CASE WHEN regexp_full_match(from_dt, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?')
+         THEN date_trunc('second', timezone('UTC', try_cast(CASE WHEN regexp_matches(from_dt, '(Z|[+-]\d{2}:\d{2})$')
+              THEN from_dt ELSE from_dt || 'Z' END AS TIMESTAMPTZ))) END AS lo,
+    CASE WHEN regexp_full_match(to_dt, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?')
+         THEN date_trunc('second', timezone('UTC', try_cast(CASE WHEN regexp_matches(to_dt, '(Z|[+-]\d{2}:\d{2})$')
+              THEN to_dt ELSE to_dt || 'Z' END AS TIMESTAMPTZ))) END AS hi
+  FROM lookup_requests),
+counted AS (
+  SELECT req_id, count(DISTINCT c.page_id) AS found FROM reqs r JOIN clean c ON r.user_id = c.user_id WHERE endpoint = 'user_pages' GROUP BY 1
+  UNION ALL SELECT req_id, 1 FROM reqs WHERE endpoint = 'page_info' AND page_id IN (SELECT page_id FROM clean)
+  UNION ALL SELECT req_id, count(DISTINCT c.page_id) FROM reqs r JOIN clean c ON r.domain = c.domain WHERE endpoint = 'domain_total' GROUP BY 1
+  UNION ALL SELECT req_id, count(DISTINCT c.user_id) FROM reqs r JOIN clean c ON c.created_at >= lo AND c.created_at < hi
+            WHERE endpoint = 'users_in_range' GROUP BY 1),
+answered AS (
+  SELECT req_id, endpoint, coalesce(found, 0) AS found,
+    CASE WHEN endpoint NOT IN ('user_pages', 'page_info', 'domain_total', 'users_in_range') THEN 404
+         WHEN endpoint = 'user_pages' AND user_id IS NULL OR endpoint = 'page_info' AND page_id IS NULL
+           OR endpoint = 'domain_total' AND domain IS NULL OR endpoint = 'users_in_range' AND (lo IS NULL OR hi IS NULL) THEN 422
+         WHEN endpoint = 'users_in_range' AND lo > hi THEN 400
+         WHEN coalesce(found, 0) = 0 AND endpoint <> 'domain_total' THEN 404 ELSE 200 END AS status
+  FROM reqs LEFT JOIN counted USING (req_id))
+SELECT req_id, endpoint, status, CAST(CASE WHEN status = 200 THEN found ELSE 0 END AS BIGINT) AS result_count FROM answered"""

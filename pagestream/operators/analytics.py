@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagestream.operators import tables
+
 
 def user_name_history(events: DataFrame) -> DataFrame:
     """Users seen under two or more names, names in order of first use (ties by name)."""
@@ -93,3 +95,23 @@ def page_title_changes(events: DataFrame) -> DataFrame:
     return pages.where(F.col("_n") >= 2).select(
         "page_id", "domain", F.transform("_t", lambda e: e["page_title"]).alias("titles"),
         F.col("_latest.page_title").alias("latest_title"))
+
+
+def new_user_retention(events: DataFrame) -> DataFrame:
+    """How many of each day's new users create pages again so many days later.
+
+    Each user's active days are gathered once as a small set, which gives both the
+    first day and all later ones without joining events to themselves.
+    """
+    days = events.select("user_id", F.to_date("created_at").alias("day")).distinct()
+    users = days.groupBy("user_id").agg(F.min("day").alias("first_day"), F.collect_list("day").alias("days"))
+    active = (users.select("first_day", F.explode("days").alias("day"))
+              .groupBy("first_day", F.date_diff("day", "first_day").alias("days_since")).agg(F.count(F.lit(1)).alias("active_users")))
+    cohort = Window.partitionBy("first_day")  # one row per later day
+    return active.select("first_day", "days_since", F.max(F.when(F.col("days_since") == 0, F.col("active_users"))).over(cohort).alias("new_users"), "active_users")
+
+
+def user_pages_by_domain(events: DataFrame) -> DataFrame:
+    """Every user's pages per domain with their latest titles; equal page ids of different domains stay apart."""
+    latest = tables.latest_by_key(events, ["user_id", "domain", "page_id"], ["created_at", "page_title"])
+    return latest.select("user_id", "domain", "page_id", "page_title")

@@ -60,7 +60,7 @@ def hourly_domain_stats(domain_stats: DataFrame, as_of: str | _dt.datetime) -> D
     counts = (window_rows(domain_stats, as_of)
               .groupBy(_hour(F.col("created_at")).alias("hour"), "domain")
               .agg(F.count(F.lit(1)).alias("created_pages")))
-    return counts.select(*_labels(F.col("hour")), "domain", "created_pages")
+    return labelled_counts(counts)
 
 
 def domain_totals_by_first_hour(domain_stats: DataFrame, as_of: str | _dt.datetime) -> DataFrame:
@@ -130,11 +130,20 @@ def domain_list_doc(domain_pages: DataFrame) -> DataFrame:
 
 def hourly_domain_stats_doc(domain_stats: DataFrame, as_of: str | _dt.datetime) -> DataFrame:
     """One document per hour with pages: (domain, created_pages) entries ordered by domain."""
-    stats = hourly_domain_stats(domain_stats, as_of)
+    return hour_documents(hourly_domain_stats(domain_stats, as_of))
+
+
+def hour_documents(stats: DataFrame) -> DataFrame:
+    """Counts per hour and domain, nested into one document per hour."""
     return (stats.groupBy("time_start", "time_end")
             .agg(F.sort_array(F.collect_list(F.struct("domain", "created_pages"))).alias("statistics")))
 
 
+def labelled_counts(counts: DataFrame) -> DataFrame:
+    """Counts per ``hour`` (a timestamp) and domain with the labels of reports."""
+    return counts.select(*_labels(F.col("hour")), "domain", "created_pages")
+
+
 def _window_labels(as_of: str | _dt.datetime) -> list[Column]:
     lo, hi = report_window(as_of)
     return [hour_label(ts_literal(lo)).alias("time_start"), hour_label(ts_literal(hi)).alias("time_end")]
@@ -162,7 +171,7 @@ def top_users_doc(pages_by_date: DataFrame, as_of: str | _dt.datetime, k: int =
 # Every hourly refresh at once
 # ---------------------------------------------------------------------------
 
-def _refreshes_of(hour: Column, hours: int = REPORT_HOURS, lag_hours: int = REPORT_LAG_HOURS) -> Column:
+def refreshes_of(hour: Column, hours: int = REPORT_HOURS, lag_hours: int = REPORT_LAG_HOURS) -> Column:
     """The refresh hours whose window covers ``hour``: hour + lag + 1 ... hour + lag + hours."""
     offsets = F.sequence(F.lit(lag_hours + 1), F.lit(lag_hours + hours))
     return F.explode(F.transform(offsets, lambda n: hour + F.make_interval(hours=n)))
@@ -176,7 +185,7 @@ def rolling_domain_stats(domain_stats: DataFrame) -> DataFrame:
     """
     hourly = (domain_stats.groupBy(_hour(F.col("created_at")).alias("hour"), "domain")
               .agg(F.count(F.lit(1)).alias("created_pages")))
-    return hourly.select(_refreshes_of(F.col("hour")).alias("refresh_at"), *_labels(F.col("hour")),
+    return hourly.select(refreshes_of(F.col("hour")).alias("refresh_at"), *_labels(F.col("hour")),
                          "domain", "created_pages")
 
 
@@ -185,7 +194,7 @@ def rolling_bot_stats(domain_stats: DataFrame) -> DataFrame:
     hourly = (domain_stats.where(F.col("user_is_bot"))
               .groupBy(_hour(F.col("created_at")).alias("hour"), "domain")
               .agg(F.count(F.lit(1)).alias("n")))
-    fanned = hourly.select(_refreshes_of(F.col("hour")).alias("refresh_at"), "domain", "n")
+    fanned = hourly.select(refreshes_of(F.col("hour")).alias("refresh_at"), "domain", "n")
     return fanned.groupBy("refresh_at", "domain").agg(F.sum("n").alias("created_by_bots"))
 
 
@@ -200,7 +209,7 @@ def rolling_top_users(pages_by_date: DataFrame, k: int = TOP_USERS_DEFAULT) -> D
     per_hour = (pages_by_date.groupBy("user_id", _hour(F.col("created_at")).alias("hour"))
                 .agg(F.count(F.lit(1)).alias("n"),
                      F.min(F.struct("created_at", "page_id", "user_text")).alias("first")))
-    fanned = per_hour.select(_refreshes_of(F.col("hour")).alias("refresh_at"), "user_id", "n", "first")
+    fanned = per_hour.select(refreshes_of(F.col("hour")).alias("refresh_at"), "user_id", "n", "first")
     per_refresh = (fanned.groupBy("refresh_at", "user_id")
                    .agg(F.sum("n").alias("total_pages"), F.min("first").alias("first")))
     order = Window.partitionBy("refresh_at").orderBy(F.desc("total_pages"), F.asc("user_id"))

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import uuid
+from hashlib import md5
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagestream.functions.columns import iso_instant
 from pagestream.operators import parse, tables
-from pagestream.plans.store import KeyedTableStore, project
-from pagestream.schemas import PAGE_EVENT
+from pagestream.plans.merged import MergedTable
+from pagestream.plans.store import BUCKETS, KeyedTableStore, bucket_of, project
+from pagestream.schemas import PAGE_EVENT, STORED_PAGE
 from pagestream.session import read_text_file, shared_dir, write_text_file
 
 
@@ -25,7 +27,9 @@ def ingest_messages(spark: SparkSession, messages: DataFrame, out_root: str) ->
     events_path = f"{out_root}/clean_events"
     parse.feed_clean_events(messages).write.mode("overwrite").parquet(events_path)
     events = spark.read.schema(PAGE_EVENT).parquet(events_path)
-    KeyedTableStore(spark, f"{out_root}/tables").merge(events)
+    # Named by its content, the same input is the same batch however often it is run.
+    content = events.agg(F.count("*"), F.coalesce(F.bit_xor(F.xxhash64(F.struct("*"), F.lit(1))), F.lit(0)), F.coalesce(F.sum(F.xxhash64(F.struct("*")) % 1_000_003), F.lit(0))).first()
+    KeyedTableStore(spark, f"{out_root}/tables").merge(events, seq=f"{md5(repr(tuple(content)).encode()).hexdigest()}-0")
     return events
 
 
@@ -149,3 +153,18 @@ def upsert_page_store(store: DataFrame, events: DataFrame) -> DataFrame:
     return tables.latest_by_key(current.unionByName(incoming), ["page_id", "domain"],
                                 ["created_at", "page_title"]).select(*PAGE_VERSION_COLUMNS)
 
+
+def merge_page_store(spark: SparkSession, root: str, initial: DataFrame, events: DataFrame) -> DataFrame:
+    """Merge clean events into the page store under ``root`` and return it.
+
+    The first merge starts from ``initial``; every later one from the result of the
+    one before, which it replaces.
+    """
+    shared_dir(spark)
+    resolve = lambda rows: tables.latest_by_key(rows, tables.PAGES_BY_ID_KEY, ["created_at", "page_title"]).select(*PAGE_VERSION_COLUMNS)
+    store = MergedTable(spark, root, STORED_PAGE, bucket_of(F.col("page_id"), BUCKETS), resolve, tables.PAGES_BY_ID_KEY)
+    if not store.exists():
+        store.replace(initial.select(*PAGE_VERSION_COLUMNS))
+    store.add(events.withColumn("page_id", F.col("page_id").cast("long")), uuid.uuid4().hex, 0)
+    store.compact()
+    return store.read()

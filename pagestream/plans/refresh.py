@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pagestream.functions.columns import parse_utc
 from pagestream.operators import reports
+from pagestream.plans.hourly import HourlyCounts
 from pagestream.plans.store import PARTITION_COLUMN, KeyedTableStore
 from pagestream.schemas import BOT_DOC, HOURLY_DOC, TOP_USERS_DOC
 from pagestream.session import read_text_file, write_text_file
@@ -113,3 +115,10 @@ def refresh_from_store(snapshots: SnapshotStore, store: KeyedTableStore, as_of:
     """Refresh the three reports from the stored keyed tables, reading only the window's dates."""
     return refresh_reports(snapshots, window_from_store(store, "domain_stats", as_of),
                            window_from_store(store, "pages_by_date", as_of), as_of)
+
+
+def refresh_from_counts(snapshots: SnapshotStore, counts: HourlyCounts, as_of: str | _dt.datetime) -> None:
+    """Replace the hourly snapshot from streamed counts, with the pages that had arrived before the hour of ``as_of``."""
+    lo, hi = reports.report_window(as_of)
+    seen = counts.seen_by(lo, hi, reports.floor_hour(parse_utc(as_of)))
+    snapshots.replace("domain_stats", reports.hour_documents(reports.labelled_counts(seen)))

@@ -1,18 +1,11 @@
 """The five keyed tables stored as Parquet, with idempotent merges.
 
-Parquet has no primary keys, so each table is laid out so that a key always
-lands in the same partition: the user/page tables are partitioned by a hash
-bucket of their key, the two time-keyed tables by the UTC date of the event.
-
-A merge appends the batch's rows, already resolved per key, as a delta
-numbered by its sequence (the micro-batch id in a stream). Readers resolve
-the base plus the pending deltas, but only in the partitions those deltas
-touch. Every ``compact_every`` deltas, the touched partitions of the base are
-rewritten with the deltas folded in (dynamic partition overwrite) and a
-marker records the last sequence folded in. Because the winner is the
-greatest version and not the last arrival, merging batches in any order, or
-merging one twice, gives the same table as a one-shot build; and rewriting a
-delta or repeating a compaction after a crash changes nothing.
+Parquet has no primary keys, so each table is laid out so that a key always lands in
+the same storage partition: the user, page and domain tables in a hash bucket of their
+leading key column, so that a lookup by it reads one partition; the two time-keyed
+tables by the UTC date of the event. Because the winner among equal keys is the
+greatest version and not the last arrival, merging batches in any order, or merging
+one twice, gives the same table as a one-shot build. ``merged`` has the storage itself.
 """
 
 from __future__ import annotations
@@ -26,17 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pagestream.operators import tables
+from pagestream.plans.merged import PARTITION_COLUMN, MergedTable
 from pagestream.schemas import PAGE_EVENT
-from pagestream.session import list_names, path_exists, read_text_file, shared_dir, write_text_file
+from pagestream.session import shared_dir
 
-# Hash buckets of the key-partitioned tables, and files written per storage
-# partition. Size them so a file holds a few hundred MB at the target scale; the
-# defaults suit a single machine.
+# Hash buckets of the key-partitioned tables. Choose as many as give partitions of
+# some GB at the target scale; the default suits a single machine.
 BUCKETS = 16
-FILES_PER_PARTITION = 2
-# Deltas kept before they are folded into the base; 1 folds every batch at once.
-COMPACT_EVERY = 1
-PARTITION_COLUMN = "part"
+# Deltas kept before a merge folds them into the base; 0 leaves that to a job of its own.
+COMPACT_EVERY = 0
 
 # How each table is resolved when existing rows meet new ones.
 _VERSIONED = {
@@ -53,12 +44,15 @@ _COLUMNS = {
 }
 
 
+def bucket_of(value: Column, buckets: int) -> Column:
+    return F.format_string("%03d", F.pmod(F.xxhash64(value), F.lit(buckets)))
+
+
 def partition_of(table: str, buckets: int = BUCKETS) -> Column:
-    """The storage partition of a row: event date for time-keyed tables, else a key-hash bucket."""
+    """The storage partition of a row: event date for time-keyed tables, else a hash bucket of the leading key column."""
     if table in ("pages_by_date", "domain_stats"):
         return F.date_format("created_at", "yyyy-MM-dd")
-    key = tables.TABLE_KEYS[table]
-    return F.format_string("%03d", F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)))
+    return bucket_of(F.col(tables.TABLE_KEYS[table][0]), buckets)
 
 
 def resolve(table: str, rows: DataFrame) -> DataFrame:
@@ -80,93 +74,44 @@ def project(table: str, events: DataFrame) -> DataFrame:
 
 
 class KeyedTableStore:
-    """The five keyed tables under one root folder: a base and pending deltas per table."""
+    """The five keyed tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS,
-                 files_per_partition: int = FILES_PER_PARTITION, compact_every: int = COMPACT_EVERY):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS, compact_every: int = COMPACT_EVERY):
+        shared_dir(spark)
         self.spark = spark
         self.root = root.rstrip("/")
+        self.compact_every = compact_every
         self.buckets = buckets
-        self.files_per_partition = files_per_partition
-        self.compact_every = max(1, compact_every)
-        shared_dir(spark)
-
-    # -- layout ------------------------------------------------------------
-
-    def path(self, table: str) -> str:
-        return f"{self.root}/{table}/base"
-
-    def _delta_path(self, table: str, name: str) -> str:
-        return f"{self.root}/{table}/deltas/seq={name}"
-
-    def _marker(self, table: str) -> str:
-        return f"{self.root}/{table}/folded"
-
-    def _folded(self, table: str) -> list[str] | None:
-        """Names of the deltas that the base holds; None before there is a complete base."""
-        text = read_text_file(self.spark, self._marker(table))
-        return None if text is None else text.split("\n")
+        self.tables = {name: self._table(name) for name in tables.TABLE_NAMES}
 
-    def _delta_names(self, table: str) -> list[str]:
-        names = list_names(self.spark, f"{self.root}/{table}/deltas")
-        return sorted(n.removeprefix("seq=") for n in names if n.startswith("seq="))
-
-    def _pending(self, table: str) -> list[str]:
-        folded = set(self._folded(table) or ())
-        return [n for n in self._delta_names(table) if n not in folded]
-
-    def _schema(self, table: str) -> T.StructType:
-        return T.StructType([PAGE_EVENT[c] for c in _COLUMNS[table]] + [T.StructField(PARTITION_COLUMN, T.StringType())])
+    def _table(self, name: str) -> MergedTable:
+        schema = T.StructType([PAGE_EVENT[c] for c in _COLUMNS[name]])
+        return MergedTable(self.spark, f"{self.root}/{name}", schema, partition_of(name, self.buckets),
+                           lambda rows: resolve(name, rows), tables.TABLE_KEYS[name])
 
     def exists(self, table: str) -> bool:
-        return self._folded(table) is not None or bool(self._delta_names(table))
+        return self.tables[table].exists()
 
     # -- reading -----------------------------------------------------------
 
-    def _base(self, table: str) -> DataFrame | None:
-        """The base, once its marker says that it is complete; a base without rows has no files."""
-        if self._folded(table) is None:
-            return None
-        if not path_exists(self.spark, self.path(table)):
-            return self.spark.createDataFrame([], self._schema(table))
-        return self.spark.read.schema(self._schema(table)).parquet(self.path(table))
-
-    def _deltas(self, table: str, names: list[str]) -> DataFrame:
-        return self.spark.read.schema(self._schema(table)).parquet(*[self._delta_path(table, n) for n in names])
-
     def read_with_partition(self, table: str) -> DataFrame:
-        """The current table with its storage partition column, deltas resolved where they apply."""
-        base, pending = self._base(table), self._pending(table)
-        if not pending:
-            return base
-        deltas = self._deltas(table, pending)
-        cols = _COLUMNS[table] + [PARTITION_COLUMN]
-        if base is None:
-            return resolve(table, deltas).withColumn(PARTITION_COLUMN, partition_of(table, self.buckets))
-        touched = deltas.select(PARTITION_COLUMN).distinct()
-        untouched = base.join(touched, PARTITION_COLUMN, "left_anti").select(*cols)
-        changed = resolve(table, base.join(touched, PARTITION_COLUMN, "left_semi").select(*cols)
-                          .unionByName(deltas.select(*cols)))
-        return untouched.unionByName(changed.withColumn(PARTITION_COLUMN, partition_of(table, self.buckets)))
+        """The current table with its storage partition column."""
+        return self.tables[table].read_with_partition()
 
     def read(self, table: str) -> DataFrame:
-        return self.read_with_partition(table).select(*_COLUMNS[table])
+        return self.tables[table].read()
 
-    # -- writing -----------------------------------------------------------
+    def lookup(self, table: str, value: int | str) -> DataFrame:
+        """The rows of a key-partitioned table whose leading key column is ``value``.
+
+        The value's hash bucket becomes a partition filter, so one storage partition
+        is read, and in it only row groups whose statistics and Bloom filter match.
+        """
+        leading = tables.TABLE_KEYS[table][0]
+        key = F.lit(value).cast(PAGE_EVENT[leading].dataType)
+        return self.tables[table].rows_where((F.col(PARTITION_COLUMN) == bucket_of(key, self.buckets)) & (F.col(leading) == key))
 
-    def _write(self, table: str, rows: DataFrame, path: str, dynamic: bool) -> None:
-        key = tables.TABLE_KEYS[table]
-        laid_out = rows.withColumn(PARTITION_COLUMN, partition_of(table, self.buckets))
-        # Each storage partition is spread over a fixed number of tasks (a second
-        # hash of the key), so a busy day or bucket is written in parallel into a
-        # bounded number of files; rows are sorted by key inside each file so
-        # lookups can skip row groups by min/max.
-        spread = F.pmod(F.xxhash64(*[F.col(k) for k in key], F.lit("file")), F.lit(self.files_per_partition))
-        laid_out = laid_out.repartition(PARTITION_COLUMN, spread).sortWithinPartitions(PARTITION_COLUMN, *key)
-        writer = laid_out.write.mode("overwrite").partitionBy(PARTITION_COLUMN)
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(path)
+    # -- writing -----------------------------------------------------------
 
     def _each(self, work, names: list[str] | None) -> None:
         """Run ``work(table)`` for every table; the tables are independent, so their
@@ -178,51 +123,33 @@ class KeyedTableStore:
 
     def build(self, events: DataFrame, names: list[str] | None = None) -> None:
         """Write tables from scratch from all clean events."""
-        def one(table: str) -> None:
-            self._write(table, project(table, events), self.path(table), dynamic=False)
-            write_text_file(self.spark, self._marker(table), "\n".join(self._delta_names(table)))
-        self._each(one, names)
+        self._each(lambda table: self.tables[table].replace(project(table, events)), names)
 
     def merge(self, events: DataFrame, names: list[str] | None = None, seq: int | str | None = None) -> None:
-        """Merge one batch of clean events into every table as the delta named ``seq``.
+        """Merge one batch of clean events into every table.
 
-        A batch that is run again must keep its name; batches of different writers
-        must have different names. Without one, the batch gets a name of its own.
+        ``seq`` is the batch's number, or the writer's name, a hyphen and the number. A
+        batch that is run again must keep it; writers at the same time must have
+        different names. Without one, the batch counts as the only one of a new writer.
         """
-        seq = uuid.uuid4().hex if seq is None else str(seq)
+        writer, _, number = f"{uuid.uuid4().hex}-0".rpartition("-") if seq is None else str(seq).rpartition("-")
         batch = events.persist()
         try:
-            self._each(lambda table: self._merge_one(table, batch, seq), names)
+            self._each(lambda table: self._merge_one(table, batch, writer, int(number)), names)
         finally:
             batch.unpersist()
 
-    def _merge_one(self, table: str, batch: DataFrame, seq: str) -> None:
+    def _merge_one(self, table: str, batch: DataFrame, writer: str, number: int) -> None:
         # A delta holds the batch's rows as they are: keys are resolved when the
         # table is read and when deltas are folded in, so writing needs no shuffle.
-        rows = batch.dropna(subset=tables.TABLE_KEYS[table]).select(*_COLUMNS[table])
-        rows.withColumn(PARTITION_COLUMN, partition_of(table, self.buckets)).write.mode(
-            "overwrite").parquet(self._delta_path(table, seq))
-        if len(self._pending(table)) >= self.compact_every:
-            self.compact(table)
+        target = self.tables[table]
+        target.add(batch.dropna(subset=tables.TABLE_KEYS[table]), writer, number)
+        if self.compact_every and len(target.pending()) >= self.compact_every:
+            target.compact()
 
     def compact(self, table: str) -> None:
-        """Fold the pending deltas into the base, rewriting only the partitions they touch."""
-        pending = self._pending(table)
-        if not pending:
-            return
-        deltas = self._deltas(table, pending)
-        cols = _COLUMNS[table]
-        base = self._base(table)
-        if base is None:
-            self._write(table, resolve(table, deltas.select(*cols)), self.path(table), dynamic=False)
-        else:
-            touched = deltas.select(PARTITION_COLUMN).distinct()
-            current = base.join(touched, PARTITION_COLUMN, "left_semi").select(*cols)
-            merged = resolve(table, current.unionByName(deltas.select(*cols)))
-            # Dynamic overwrite stages the new files and swaps the touched
-            # partitions at commit, after every task has read the old ones.
-            self._write(table, merged, self.path(table), dynamic=True)
-        write_text_file(self.spark, self._marker(table), "\n".join([*(self._folded(table) or ()), *pending]))
+        """Fold a table's pending deltas into its base; for one job at a time."""
+        self.tables[table].compact()
 
     def compact_all(self, names: list[str] | None = None) -> None:
         self._each(self.compact, names)

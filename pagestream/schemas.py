@@ -101,3 +101,41 @@ TOP_USERS_DOC = T.StructType([
         T.StructField("total_pages", T.LongType()),
     ]))),
 ])
+
+# A key of the creation log with the hour in which it first arrived, and the pages per
+# hour of creation, domain, bot flag and hour of arrival.
+ARRIVED_KEY = T.StructType([
+    T.StructField("domain", T.StringType()),
+    T.StructField("created_at", T.TimestampType()),
+    T.StructField("user_is_bot", T.BooleanType()),
+    T.StructField("page_id", T.IntegerType()),
+    T.StructField("arrived", T.TimestampType()),
+])
+HOURLY_CELL = T.StructType([
+    T.StructField("hour", T.TimestampType()),
+    T.StructField("domain", T.StringType()),
+    T.StructField("user_is_bot", T.BooleanType()),
+    T.StructField("arrived", T.TimestampType()),
+    T.StructField("pages", T.LongType()),
+])
+
+# A report document as a refresh stored it.
+REFRESH_DOC = T.StructType([
+    T.StructField("refresh_at", T.TimestampType()),
+    T.StructField("report", T.StringType()),
+    T.StructField("time_start", T.StringType()),
+    T.StructField("time_end", T.StringType()),
+    T.StructField("statistics", T.ArrayType(T.StructType([
+        T.StructField("domain", T.StringType()),
+        T.StructField("pages", T.LongType()),
+    ]))),
+    T.StructField("users", TOP_USERS_DOC["users"].dataType),
+])
+
+# The page store: the latest title of each page, with 64-bit ids.
+STORED_PAGE = T.StructType([
+    T.StructField("page_id", T.LongType()),
+    T.StructField("domain", T.StringType()),
+    T.StructField("page_title", T.StringType()),
+    T.StructField("created_at", T.TimestampType()),
+])

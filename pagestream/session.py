@@ -54,15 +54,30 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker file (replacing it) through the cluster's file system."""
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    out = fs.create(p, True)
+    """Write a small marker file through the cluster's file system.
+
+    The file is written aside and renamed over the old one, so a reader always
+    finds one or the other, complete.
+    """
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    target, aside = (jvm.org.apache.hadoop.fs.Path(p) for p in (path, f"{path}.{uuid.uuid4().hex}"))
+    out = target.getFileSystem(conf).create(aside, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    replace = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    replace[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf).rename(aside, target, replace)
+
+
+def publish_folder(spark: SparkSession, aside: str, target: str) -> None:
+    """Give a completely written folder its final name, which nothing has yet."""
+    source, final = (spark._jvm.org.apache.hadoop.fs.Path(p) for p in (aside, target))
+    fs = final.getFileSystem(spark._jsc.hadoopConfiguration())
+    fs.mkdirs(final.getParent())
+    if not fs.rename(source, final):
+        raise OSError(f"cannot rename {aside} to {target}")
 
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:

@@ -7,13 +7,18 @@ values again.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import json
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pagestream.operators import tables
-from pagestream.plans.store import KeyedTableStore
-from pagestream.session import path_exists, shared_dir
+from pagestream.plans.hourly import HourlyCounts
+from pagestream.plans.merged import MergedTable
+from pagestream.plans.store import BUCKETS, KeyedTableStore, bucket_of
+from pagestream.session import path_exists, read_text_file, shared_dir, write_text_file
 
 LATE_ALLOWANCE_HOURS = 1
 
@@ -21,35 +26,37 @@ LATE_ALLOWANCE_HOURS = 1
 class UpsertSink:
     """A result table kept current from update-mode micro-batches, key by key.
 
-    Values only grow, so the greatest value per key wins, which makes a re-run
-    batch harmless. Rows are partitioned by a hash bucket of the key and a
-    batch rewrites only the buckets it touches.
+    Values only grow, so the greatest value per key wins. Each batch is stored under
+    its number and never overwrites another; every ``compact_every`` batches they are
+    folded together.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: list[str], value: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, root: str, key: list[str], value: str, compact_every: int = 20):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
         self.value = value
-        self.buckets = buckets
+        self.compact_every = compact_every
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets))
+    def _table(self, schema: T.StructType) -> MergedTable:
+        bucket = bucket_of(F.struct(*self.key), BUCKETS)
+        latest = lambda rows: rows.groupBy(*self.key).agg(F.max(self.value).alias(self.value))
+        return MergedTable(self.spark, self.root, schema, bucket, latest, self.key)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*self.key, self.value).withColumn("bucket", self._bucket())
-        if path_exists(self.spark, self.root):
-            touched = rows.select("bucket").distinct()
-            current = self.spark.read.schema(rows.schema).parquet(self.root).join(touched, "bucket", "left_semi")
-            rows = rows.unionByName(current.select(*self.key, self.value, "bucket"))
-        merged = rows.groupBy("bucket", *self.key).agg(F.max(self.value).alias(self.value))
-        (merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.root))
+        rows = batch.select(*self.key, self.value)
+        if not path_exists(self.spark, f"{self.root}/SCHEMA"):
+            write_text_file(self.spark, f"{self.root}/SCHEMA", rows.schema.json())
+        table = self._table(rows.schema)
+        table.add(rows, "", batch_id)
+        if len(table.pending()) >= self.compact_every:
+            table.compact()
 
     def read(self) -> DataFrame:
-        if not path_exists(self.spark, self.root):
+        schema = read_text_file(self.spark, f"{self.root}/SCHEMA")
+        if schema is None:
             raise FileNotFoundError(f"no results under {self.root}")
-        return self.spark.read.parquet(self.root).select(*self.key, self.value)
+        return self._table(T.StructType.fromJson(json.loads(schema))).read()
 
 
 def _run(df: DataFrame, sink, checkpoint: str, mode: str, available_now: bool) -> StreamingQuery:
@@ -64,7 +71,8 @@ def hourly_domain_counts(events: DataFrame, allowance_hours: int = LATE_ALLOWANC
 
     Every event arriving within the allowance of its event time is counted.
     When ``events`` carry their ``arrival`` time, events stamped more than the
-    allowance after they arrived (a skewed clock) are left out. The remaining
+    allowance after they arrived (a skewed clock) are left out, and so are those
+    without one, whose event time may lie anywhere ahead. The remaining
     ones may still be stamped up to one allowance ahead of their arrival, so
     the watermark trails the newest event time by two allowances; that keeps
     every on-time event while the deduplication and window state stay bounded.
@@ -72,7 +80,7 @@ def hourly_domain_counts(events: DataFrame, allowance_hours: int = LATE_ALLOWANC
     allowance = F.make_interval(hours=F.lit(allowance_hours))
     if "arrival" in events.columns:
         skewed = F.col("created_at") > F.col("arrival") + allowance
-        events = events.where(F.col("arrival").isNull() | ~skewed)
+        events = events.where(~skewed)
     delay = f"{2 * allowance_hours} hours"
     keyed = (events.select(*tables.DOMAIN_STATS_KEY).withWatermark("created_at", delay)
              .dropDuplicates(tables.DOMAIN_STATS_KEY))
@@ -154,3 +162,8 @@ def replay_into_domain_stats(spark: SparkSession, events: DataFrame, root: str,
     query = _run(events, merge_domain_stats(store), f"{root}/checkpoints/domain_stats", "append",
                  available_now)
     return query, store
+
+
+def keep_hourly_counts(counts: HourlyCounts, events: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Stream clean events with their ``arrival`` into stored hourly counts; events of any age count, repeats don't."""
+    return _run(events, counts.add, checkpoint, "append", available_now)

@@ -64,6 +64,12 @@ CASES = [
     (jobs.stream_bot_pages_by_domain, jobs_sql.STREAM_BOT_PAGES_BY_DOMAIN_SQL),
     (jobs.stream_user_page_counts, jobs_sql.STREAM_USER_PAGE_COUNTS_SQL),
     (jobs.domain_page_list, jobs_sql.DOMAIN_PAGE_LIST_SQL),
+    (jobs.new_user_retention, jobs_sql.NEW_USER_RETENTION_SQL),
+    (jobs.user_pages_by_domain, jobs_sql.USER_PAGES_BY_DOMAIN_SQL),
+    (jobs.hourly_stats_revisions, jobs_sql.HOURLY_STATS_REVISIONS_SQL),
+    (jobs.hourly_domain_stats_stream_refresh, jobs_sql.HOURLY_DOMAIN_STATS_REFRESH_SQL),
+    (jobs.report_snapshot_history, jobs_sql.REPORT_SNAPSHOT_HISTORY_SQL),
+    (jobs.lookup_log_replay, jobs_sql.LOOKUP_LOG_REPLAY_SQL),
 ]
 
 # Slow (24 sequential merges of five tables); run on one folder only.
