@@ -13,6 +13,8 @@ from pagestream.llm.stored import stored
 CENTRES = 4
 #: A sketch has a byte for each of 32 least hashes, as four longs. Of two sets whose similarity is 0.75, 24 agree on average, and practically never fewer than so many.
 AGREEING = 8
+#: Sets with fewer items share the same hash in many places of a sketch, which then says too little.
+SKETCHED = 16
 #: Members of a bucket that one task compares with all others.
 TILE = 1000
 
@@ -89,45 +91,66 @@ def _alike(a: Column, b: Column) -> Column:
     return sum(differing) <= 32 - AGREEING
 
 
-def _around_centres(labelled: DataFrame, turn: int) -> DataFrame:
+def _possible(a: Callable[[str], Column], b: Callable[[str], Column], percent: int) -> Column:
+    """Whether two members can be similar, by the sizes of their sets and by their sketches.
+
+    The smaller of two similar sets has at least ``percent`` of the larger one's items.
+    """
+    sizes = 100 * F.least(a("most"), b("most")) >= percent * F.greatest(a("fewest"), b("fewest"))
+    return sizes & ((F.least(a("most"), b("most")) < SKETCHED) | _alike(a("sketch"), b("sketch")))
+
+
+MEMBER = ("id", "component", "sketch", "fewest", "most")
+
+
+def _around_centres(labelled: DataFrame, turn: int, percent: int) -> DataFrame:
     """Pairs (a, b) of each bucket's centres with its members of other components."""
     orders = [F.xxhash64("id", "bucket", F.lit(k)) for k in range(CENTRES)] if turn else [F.col("id")]
-    centres = labelled.groupBy("bucket").agg(F.array(*[F.min(F.struct(order.alias("order"), "id", "component", "sketch")) for order in orders]).alias("centres"), F.min("component").alias("low"), F.max("component").alias("high"))
+    centres = labelled.groupBy("bucket").agg(F.array(*[F.min(F.struct(order.alias("order"), *MEMBER)) for order in orders]).alias("centres"), F.min("component").alias("low"), F.max("component").alias("high"))
     centres = centres.where("low < high").select("bucket", F.explode("centres").alias("centre"))
-    apart = labelled.join(centres, "bucket").where((F.col("component") != F.col("centre.component")) & _alike(F.col("sketch"), F.col("centre.sketch")))
+    apart = labelled.join(centres, "bucket").where((F.col("component") != F.col("centre.component")) & _possible(F.col, F.col("centre").getField, percent))
     return apart.select(F.least("centre.id", "id").alias("a"), F.greatest("centre.id", "id").alias("b")).distinct()
 
 
-def _all_apart(labelled: DataFrame) -> DataFrame:
-    """Every pair (a, b) of alike members of a bucket that are in different components.
+def unresolved(labelled: DataFrame) -> DataFrame:
+    """The members of buckets that still hold several components, with the bucket's main one and its size.
+
+    The main component is that of the smallest member, mostly the largest one.
+    """
+    mixed = labelled.groupBy("bucket").agg(F.min_by("component", "id").alias("main"), F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
+    return labelled.join(mixed.where("low < high").select("bucket", "main", "n"), "bucket")
+
+
+def all_apart(members: DataFrame, percent: int) -> DataFrame:
+    """Every pair (a, b) of ``unresolved`` members of a bucket that are in different components and can be similar.
 
-    The component of the smallest member, mostly the largest one, is only compared
-    with the rest. Large buckets are dealt over several tasks.
+    The main component is only compared with the rest. Large buckets are dealt over several tasks.
     """
-    main = labelled.groupBy("bucket").agg(F.min_by("component", "id").alias("main"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    members = stored(labelled.join(main.select("bucket", "main"), "bucket"), "unresolved")
     rest = members.where("component <> main")
     tiles = rest.groupBy("bucket").agg(F.ceil(F.count("*") / TILE).alias("tiles"))
-    left = rest.join(tiles, "bucket").select("bucket", F.expr("pmod(xxhash64(id), tiles)").alias("tile"), *[F.col(c).alias(f"{c}_a") for c in ("id", "component", "sketch")])
-    right = members.join(tiles, "bucket").select("bucket", F.explode(F.expr("sequence(0L, tiles - 1)")).alias("tile"), "id", "component", "main", "sketch")
+    left = rest.join(tiles, "bucket").select("bucket", F.expr("pmod(xxhash64(id), tiles)").alias("tile"), *[F.col(c).alias(f"{c}_a") for c in MEMBER])
+    right = members.join(tiles, "bucket").select("bucket", F.explode(F.expr("sequence(0L, tiles - 1)")).alias("tile"), "main", *MEMBER)
     once = F.expr("component_a <> component and (component = main or id_a < id)")
-    pairs = left.join(right, ["bucket", "tile"]).where(once & _alike(F.col("sketch_a"), F.col("sketch")))
+    pairs = left.join(right, ["bucket", "tile"]).where(once & _possible(lambda c: F.col(f"{c}_a"), F.col, percent))
     return pairs.select(F.least("id_a", "id").alias("a"), F.greatest("id_a", "id").alias("b")).distinct()
 
 
-def grouped_in_buckets(members: DataFrame, sketches: DataFrame, linked: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+def grouped_in_buckets(members: DataFrame, sketches: DataFrame, linked: Callable[[DataFrame], DataFrame], percent: int,
+                       remaining: Callable[[DataFrame, int], DataFrame] = all_apart) -> DataFrame | None:
     """Components (id, component) of all links between ids that share a bucket, or None without a link.
 
     ``linked`` returns those of the candidate pairs (a, b) that hold. Two passes
     compare each bucket's members with a few centres only, first the smallest member,
-    then others picked by hashes; this joins large groups by few pairs. The last pass
-    compares all members that are still in different components, so no link is left.
-    ``sketches`` (id, sketch) spare pairs that are far from similar the full comparison.
+    then others picked by hashes; this joins large groups by few pairs. ``remaining``
+    then gives all pairs of members that are still in different components, so no link
+    is left. ``sketches`` (id, sketch, fewest, most: bounds of the set's size) spare
+    pairs that are far from similar the full comparison.
     """
     groups = None
     members = stored(members.join(sketches, "id"), "members")
     labelled = members.withColumn("component", F.col("id"))
-    for candidates in (lambda rows: _around_centres(rows, 0), lambda rows: _around_centres(rows, 1), _all_apart):
+    passes = (lambda rows: _around_centres(rows, 0, percent), lambda rows: _around_centres(rows, 1, percent), lambda rows: remaining(stored(unresolved(rows), "unresolved"), percent))
+    for candidates in passes:
         found = stored(linked(candidates(labelled)), "similar")
         if found.isEmpty():
             continue

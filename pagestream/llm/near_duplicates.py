@@ -4,9 +4,10 @@ Every document's distinct five-word shingles are hashed once. The hash range is
 cut into bins, the least hash of each bin is one row of the signature, and an
 empty bin borrows from a non-empty one picked by a fixed random sequence (optimal
 densification). Bands of four rows make the buckets. Equal sets are first folded
-into one representative; within a bucket, members are first compared with a few of
-them only, which joins large groups by few pairs, then all that are still in different
-groups with each other. Every candidate pair is checked on the complete sets.
+into one representative; within a bucket, members are compared with a few of them only,
+which joins large groups by few pairs, then all that are still in different groups with
+each other. Large buckets take the last step as tiles of sets, without a row for each
+pair. Every link is checked on the complete sets.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagestream.llm import bytescan
-from pagestream.llm.components import crowded, grouped_in_buckets, similar_sets
+from pagestream.llm.components import all_apart, crowded, grouped_in_buckets, similar_sets
 from pagestream.llm.stored import keep_rows_of, stored
 from pagestream.sources.files import table_path
 
@@ -29,6 +30,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 75
 BANDS, ROWS = 32, 4
 BINS = BANDS * ROWS
+#: Larger unresolved buckets are compared in tiles of so many sets, so many shingles at once.
+SMALL_BUCKET, TILE, STRIPE = 64, 512, 4_096
+#: Shingles that two sets may seem to lack in common because shortened hashes coincide.
+SLACK = 3
 SEPARATORS = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 VALUES = bytescan.byte_values(SEPARATORS, 3)
 #: For each attempt and bin, the bin that an empty one tries to borrow from.
@@ -89,6 +94,61 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.list_(pa.int64()))], ["doc_id", "shingles"])
 
 
+def shared_counts(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
+    """The number of common items of every set on the left with every set on the right."""
+    sides = []
+    columns = np.intersect1d(left.flatten(), right.flatten())
+    for sets in (left, right):
+        items = sets.flatten().to_numpy()
+        at = np.minimum(np.searchsorted(columns, items), max(len(columns) - 1, 0))
+        row = np.repeat(np.arange(len(sets)), sets.value_lengths().to_numpy())
+        known = np.flatnonzero(columns[at] == items) if len(columns) else at[:0]
+        known = known[np.argsort(at[known], kind="stable")]
+        sides.append((row[known], at[known]))
+    counts = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, len(columns), STRIPE):  # bounds memory whatever the number of items
+        stripes = []
+        for sets, (row, at) in zip((left, right), sides):
+            first, last = np.searchsorted(at, (start, start + STRIPE))
+            stripe = np.zeros((len(sets), min(STRIPE, len(columns) - start)), np.float32)
+            stripe[row[first:last], at[first:last] - start] = 1
+            stripes.append(stripe)
+        counts += stripes[0] @ stripes[1].T
+    return counts
+
+
+def _tile_links(percent: int):
+    def links(left: pa.Table, right: pa.Table) -> pa.Table:
+        a, b = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        if len(left) and len(right):
+            sizes = [t["items"].combine_chunks().value_lengths().to_numpy() for t in (left, right)]
+            # Items are shortened hashes, of which a few can coincide; links are checked on the full sets afterwards.
+            shared = shared_counts(left["items"].combine_chunks(), right["items"].combine_chunks()) + SLACK
+            components = [t["component"].to_numpy() for t in (left, right)]
+            close = ((100 + percent) * shared >= percent * (sizes[0][:, None] + sizes[1])) & (components[0][:, None] != components[1])
+            at_a, at_b = np.nonzero(close)
+            a, b = left["id"].to_numpy()[at_a], right["id"].to_numpy()[at_b]
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+    return links
+
+
+def _still_apart(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs (a, b) among the members of unresolved buckets that are in different components.
+
+    Small buckets give their pairs as rows. Large ones are cut into tiles; each task
+    compares the sets of two tiles and returns close pairs only.
+    """
+    pairs = all_apart(members.where(F.col("n") <= SMALL_BUCKET), percent)
+    tiles = F.ceil(F.col("n") / TILE).cast("int")
+    large = members.where(F.col("n") > SMALL_BUCKET).select("bucket", "id", "component", tiles.alias("tiles"), F.pmod(F.xxhash64("id"), tiles).cast("int").alias("tile"))
+    short = sets.select(F.col("doc_id").alias("id"), F.transform("shingles", lambda h: F.shiftright(h, 32).cast("int")).alias("items"))
+    large = large.join(short, "id")
+    first = large.select("bucket", F.col("tile").alias("row"), F.explode(F.expr("sequence(tile, tiles - 1)")).alias("column"), "id", "component", "items")
+    second = large.select("bucket", F.explode(F.expr("sequence(0, tile)")).alias("row"), F.col("tile").alias("column"), "id", "component", "items").toDF(*first.columns)
+    keys = ["bucket", "row", "column"]
+    return pairs.union(first.groupBy(*keys).cogroup(second.groupBy(*keys)).applyInArrow(_tile_links(percent), "a long, b long")).distinct()
+
+
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every document.
 
@@ -104,7 +164,9 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     sets = stored(keep_rows_of(documents.select("doc_id", "text"), stored(members.select(F.col("id").alias("doc_id")).distinct(), "candidates"), "doc_id")
                   .mapInArrow(_sets, "doc_id long, shingles array<long>"), "shingles")
 
-    groups = grouped_in_buckets(members, signed.select(F.col("doc_id").alias("id"), "sketch"), lambda pairs: similar_sets(pairs, sets, SIMILARITY))
+    sizes = [F.col("n_shingles").alias(bound) for bound in ("fewest", "most")]
+    groups = grouped_in_buckets(members, signed.select(F.col("doc_id").alias("id"), "sketch", *sizes), lambda pairs: similar_sets(pairs, sets, SIMILARITY), SIMILARITY,
+                                lambda members, percent: _still_apart(members, sets, percent))
     if groups is None:
         return folded.select("doc_id", "n_shingles", F.col("first_id").alias("component_id"))
     return folded.join(groups.withColumnRenamed("id", "first_id"), "first_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))
