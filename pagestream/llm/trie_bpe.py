@@ -29,9 +29,11 @@ from pagestream.sources.files import table_path
 
 MODEL = "byte_bpe_50k.json"
 #: A task forgets its words and starts a new trie beyond so many of either.
-KNOWN_WORDS, NODES = 300_000, 800_000
+KNOWN_WORDS, NODES = 150_000, 400_000
 #: Longer words share nothing worth keeping and leave the trie again.
 LONG_WORD = 200
+#: Documents encoded or decoded between two outputs.
+ROWS = 500
 #: Characters outside the long settled ranges may be letters in one Unicode version only; texts with them are split by the tokenizer itself.
 UNSETTLED = re.compile(r"[^\x00-\u0557\u2010-\u2070\u3000-\u303F\u3041-\u3096\u30A1-\u30FA\u4E00-\u9FEF\uAC00-\uD7A3]")
 IDS = "doc_id long, n_tokens long, ids binary"
@@ -216,6 +218,13 @@ def model_file(folder: str | None = None, name: str = MODEL) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of few rows, so that what a task makes of a part leaves memory before the next."""
+    for batch in batches:
+        for start in range(0, len(batch), ROWS):
+            yield batch.slice(start, ROWS)
+
+
 def encode(documents: DataFrame, model: str) -> DataFrame:
     """``doc_id, n_tokens, ids`` for every document; ids are little-endian unsigned 32-bit integers, end to end.
 
@@ -225,7 +234,7 @@ def encode(documents: DataFrame, model: str) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of = encoder(model).encode
-        for batch in batches:
+        for batch in _sliced(batches):
             ids = [ids_of(text.as_py() or "") for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())], ["doc_id", "n_tokens", "ids"])
     return documents.select("doc_id", "text").mapInArrow(run, IDS)
@@ -238,7 +247,7 @@ def decode(encoded: DataFrame, model: str) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of = token_bytes(model).__getitem__
-        for batch in batches:
+        for batch in _sliced(batches):
             texts = [b"".join(map(of, array("I", ids.as_py()))).decode("utf-8", "replace") for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
     return encoded.select("doc_id", "n_tokens", "ids").mapInArrow(run, f"{IDS}, decoded string")
