@@ -185,6 +185,11 @@ def rolling_domain_stats(domain_stats: DataFrame) -> DataFrame:
     """
     hourly = (domain_stats.groupBy(_hour(F.col("created_at")).alias("hour"), "domain")
               .agg(F.count(F.lit(1)).alias("created_pages")))
+    return rolling_domain_counts(hourly)
+
+
+def rolling_domain_counts(hourly: DataFrame) -> DataFrame:
+    """Counts per hour and domain (hour, domain, created_pages), once for each refresh that reports the hour."""
     return hourly.select(refreshes_of(F.col("hour")).alias("refresh_at"), *_labels(F.col("hour")),
                          "domain", "created_pages")
 
@@ -194,6 +199,11 @@ def rolling_bot_stats(domain_stats: DataFrame) -> DataFrame:
     hourly = (domain_stats.where(F.col("user_is_bot"))
               .groupBy(_hour(F.col("created_at")).alias("hour"), "domain")
               .agg(F.count(F.lit(1)).alias("n")))
+    return rolling_bot_counts(hourly)
+
+
+def rolling_bot_counts(hourly: DataFrame) -> DataFrame:
+    """Bot pages per hour and domain (hour, domain, n), added up for each refresh that reports them."""
     fanned = hourly.select(refreshes_of(F.col("hour")).alias("refresh_at"), "domain", "n")
     return fanned.groupBy("refresh_at", "domain").agg(F.sum("n").alias("created_by_bots"))
 

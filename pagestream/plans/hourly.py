@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pagestream.operators import tables
+from pagestream.operators import reports, tables
 from pagestream.plans.merged import PARTITION_COLUMN, MergedTable
 from pagestream.schemas import ARRIVED_KEY, HOURLY_CELL
 from pagestream.session import shared_dir
@@ -77,6 +77,14 @@ class HourlyCounts:
         """``hour, domain, user_is_bot, arrived, pages``: pages created in an hour that first arrived in another."""
         return self.counts.read()
 
+    def rolling_domain_stats(self) -> DataFrame:
+        """The hourly report of every refresh with all that has arrived so far, from the stored counts alone."""
+        return reports.rolling_domain_counts(self.cells().groupBy("hour", "domain").agg(F.sum("pages").alias("created_pages")))
+
+    def rolling_bot_stats(self) -> DataFrame:
+        """The bot report of every refresh with all that has arrived so far, from the stored counts alone."""
+        return reports.rolling_bot_counts(self.cells().where("user_is_bot").groupBy("hour", "domain").agg(F.sum("pages").alias("n")))
+
     def seen_by(self, lo, hi, refresh) -> DataFrame:
         """Pages per (hour, domain) with lo <= hour < hi that had arrived before ``refresh``; reads only those days."""
         at = lambda t: F.lit(t.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")

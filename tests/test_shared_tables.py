@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
 from pagestream import jobs
-from pagestream.operators import parse, tables
+from pagestream.operators import parse, reports, tables
 from pagestream.plans import merged
 from pagestream.plans.history import RefreshHistory, refresh_documents
 from pagestream.plans.hourly import HourlyCounts
@@ -161,6 +161,17 @@ def test_hourly_counts_after_repeats_earlier_arrivals_and_a_crash(spark, scratch
     assert got == [(3, False, 1), (3, 3, 1), (3, 5, 1), (6, 7, 1)]
 
 
+def test_rolling_reports_from_counts_equal_a_recount_after_every_batch(spark, data_root, scratch_dir):
+    events = jobs.clean_events_with_arrival(spark, f"{data_root}/odd").withColumn("b", F.pmod(F.xxhash64("request_id", "arrival"), F.lit(3))).persist()
+    counts = HourlyCounts(spark, scratch_dir, compact_every=2)
+    for k, b in enumerate([2, 0, 2, 1]):
+        counts.add(events.where(F.col("b") == b).drop("b"), k)
+        if k in (1, 3):
+            log = project("domain_stats", events.where(F.col("b") != 1) if k == 1 else events)
+            assert multiset(counts.rolling_domain_stats()) == multiset(reports.rolling_domain_stats(log))
+            assert multiset(counts.rolling_bot_stats()) == multiset(reports.rolling_bot_stats(log))
+
+
 def test_a_repeated_refresh_replaces_only_its_own_documents(spark, scratch_dir):
     history = RefreshHistory(spark, scratch_dir)
     documents = refresh_documents(arrivals(spark, (1, 3, 3, "a"), (2, 3, 7, "late")))
