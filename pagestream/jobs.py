@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagestream.functions.columns import dt_text_prefilter, iso_instant, parse_utc
-from pagestream.operators import analytics, answers, approx, audit, classifier, duplicates, lookups, parse, reports, tables
+from pagestream.operators import analytics, answers, approx, audit, classifier, duplicates, lookups, parse, profile, reports, tables, trends
 from pagestream.plans import history, hourly, ingest, refresh
+from pagestream.plans.erasure import ErasableStore
 from pagestream.plans.hourly import HourlyCounts
 from pagestream.plans.store import KeyedTableStore, scan_domain_stats
 from pagestream.schemas import ARCHIVED_EVENT, FEED_MESSAGE
@@ -670,3 +671,22 @@ def user_pages_by_domain(spark: SparkSession, base: str, user_id: int | None = N
     """Pages per user and domain with their latest titles, of one user or of all."""
     events = clean_events(spark, base) if user_id is None else _events_where(spark, base, "performer.user_id", user_id)
     return analytics.user_pages_by_domain(events)
+
+
+def user_erasure(spark: SparkSession, base: str, users: tuple[int, ...] = (DEFAULT_USER,), out: str | None = None) -> DataFrame:
+    """Store the archive's clean events and keyed tables, erase users from them, and tell what changed per table."""
+    store = ErasableStore(spark, out or new_run_dir(spark, "erasure"))
+    store.merge(clean_events(spark, base), "archive", 0)
+    return store.erase(spark.createDataFrame([(user,) for user in users], "user_id long"))
+
+
+def domain_activity_deviation(spark: SparkSession, base: str) -> DataFrame:
+    return trends.activity_deviation(clean_events(spark, base))
+
+
+def trending_title_words(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
+    return trends.trending_words(clean_events(spark, base), k)
+
+
+def payload_field_profile(spark: SparkSession, base: str) -> DataFrame:
+    return profile.payload_fields(messages(spark, base))

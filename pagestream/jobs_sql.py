@@ -360,3 +360,27 @@ answered AS (
          WHEN coalesce(found, 0) = 0 AND endpoint <> 'domain_total' THEN 404 ELSE 200 END AS status
   FROM reqs LEFT JOIN counted USING (req_id))
 SELECT req_id, endpoint, status, CAST(CASE WHEN status = 200 THEN found ELSE 0 END AS BIGINT) AS result_count FROM answered"""
+DOMAIN_ACTIVITY_DEVIATION_SQL = _CLEAN + """
+, keys AS (SELECT DISTINCT domain, created_at, user_is_bot, page_id FROM clean),
+h AS (SELECT date_trunc('hour', created_at) AS hour, domain, count(*) AS n FROM keys GROUP BY ALL),
+based AS (SELECT a.hour, a.domain, a.n, coalesce(sum(b.n), 0) AS total, coalesce(sum(b.n * b.n), 0) AS squares, max(b.hour) AS base_hour
+          FROM h a LEFT JOIN h b ON a.domain = b.domain AND b.hour < a.hour AND b.hour >= a.hour - INTERVAL 168 HOUR GROUP BY ALL)
+SELECT hour, domain, n AS created_pages, total / 168 AS usual_pages,
+       CASE WHEN 168 * squares > total * total THEN (n - total / 168) / sqrt(squares / 168 - (total / 168) ** 2) END AS deviation,
+       date_diff('hour', lag(hour) OVER (PARTITION BY domain ORDER BY hour), hour) - 1 AS silent_hours
+FROM based"""
+#: Row counts of the keyed tables with and without the events of user 1001.
+USER_ERASURE_SQL = _CLEAN + """
+, by_key AS (
+  SELECT 'domain_pages' AS table_name, row(domain, page_id)::VARCHAR AS k, user_id, NULL AS title, created_at FROM clean
+  UNION ALL SELECT 'user_pages', row(user_id, page_id)::VARCHAR, user_id, page_title, created_at FROM clean
+  UNION ALL SELECT 'pages_by_id', row(page_id, domain)::VARCHAR, user_id, page_title, created_at FROM clean
+  UNION ALL SELECT 'domain_stats', row(domain, created_at, user_is_bot, page_id)::VARCHAR, user_id, NULL, created_at FROM clean
+  UNION ALL SELECT 'pages_by_date', row(user_id, created_at, page_id)::VARCHAR, user_id, NULL, created_at FROM clean),
+resolved AS (
+  SELECT table_name, k, count(*) FILTER (user_id <> 1001) AS others, max({'at': created_at, 'title': title}) AS latest,
+         max({'at': created_at, 'title': title}) FILTER (user_id <> 1001) AS latest_of_others
+  FROM by_key GROUP BY ALL)
+SELECT table_name, count(*) AS rows_before, count(*) FILTER (others > 0) AS rows_after,
+       count(*) FILTER (others > 0 AND latest.title <> latest_of_others.title) AS titles_changed
+FROM resolved GROUP BY ALL"""

@@ -18,13 +18,13 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pagestream.session import list_names, path_exists, publish_folder, read_text_file, write_text_file
+from pagestream.session import list_names, path_exists, publish_folder, read_text_file, remove_own_folder, write_text_file
 
 PARTITION_COLUMN = "part"
 VERSION_COLUMN = "version"
@@ -47,6 +47,7 @@ class MergedTable:
         self.partition = partition
         self.resolve = resolve
         self.sort = sort
+        self._written: set[str] = set()  # folders that this object has written
 
     # -- state -------------------------------------------------------------
 
@@ -62,9 +63,12 @@ class MergedTable:
         names = (n.rpartition("-") for n in list_names(self.spark, f"{self.root}/deltas"))
         return sorted((writer, int(number)) for writer, _, number in names)
 
+    def _folded(self) -> dict[str, int]:
+        return (self._state() or {"folded": {}})["folded"]
+
     def pending(self) -> list[tuple[str, int]]:
         """Batches that the base doesn't hold yet, as (writer, number)."""
-        folded = (self._state() or {"folded": {}})["folded"]
+        folded = self._folded()
         return [(w, n) for w, n in self._batches() if n > folded.get(w, -1)]
 
     def exists(self) -> bool:
@@ -114,15 +118,17 @@ class MergedTable:
     def add(self, rows: DataFrame, writer: str, number: int) -> None:
         """Add batch ``number`` of ``writer``; a batch that was added before is left as it is."""
         target = f"{self.root}/deltas/{writer}-{number}"
-        if path_exists(self.spark, target):
+        if path_exists(self.spark, target) or number <= self._folded().get(writer, -1):
             return
         aside = f"{self.root}/aside/{uuid.uuid4().hex}"
         rows.select(self.columns).withColumn(PARTITION_COLUMN, self.partition).write.parquet(aside)
         publish_folder(self.spark, aside, target)
+        self._written.add(target)
 
     def _write_version(self, rows: DataFrame) -> dict[str, str]:
         """Write resolved rows as a new version; returns it for each storage partition that has rows."""
         version = uuid.uuid4().hex[:12]
+        self._written.add(f"{self.root}/base/{VERSION_COLUMN}={version}")
         # Rebalancing gives each storage partition as many tasks as its size needs, so a
         # busy day or key is written in parallel, and small ones share a task.
         laid_out = rows.select(self.columns).withColumn(PARTITION_COLUMN, self.partition).hint("rebalance", F.col(PARTITION_COLUMN))
@@ -135,13 +141,17 @@ class MergedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, one per key, the whole table; batches added so far count as folded in."""
-        folded = dict(self._batches())
+        folded = self._folded() | dict(self._batches())
         self._publish(self._write_version(rows), folded)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Put ``rows``, one per key, in place of the storage partitions that they fall in; all others stay."""
+    def replace_partitions(self, rows: DataFrame, emptied: Collection[str] = ()) -> None:
+        """Put ``rows``, one per key, in place of the storage partitions that they fall in; all others stay.
+
+        Partitions named in ``emptied`` lose their former rows even if no new row falls in them.
+        """
         state = self._state() or {"parts": {}, "folded": {}}
-        self._publish(state["parts"] | self._write_version(rows), state["folded"])
+        kept = {part: version for part, version in state["parts"].items() if part not in emptied}
+        self._publish(kept | self._write_version(rows), state["folded"])
 
     def compact(self) -> None:
         """Fold the pending deltas into the base, writing only the storage partitions that they touch."""
@@ -154,3 +164,21 @@ class MergedTable:
         current = self._stored({p: v for p, v in state["parts"].items() if p in touched})
         merged = self.resolve(current.select(self.columns).union(deltas.select(self.columns)))
         self._publish(state["parts"] | self._write_version(merged), state["folded"] | dict(pending))
+
+    def remove_replaced(self) -> list[str]:
+        """Delete the folders that the marker no longer names, where this object wrote them.
+
+        Returns the others, written by earlier runs, for an operator of the cluster to
+        delete. No reader may still be using an older state of the table.
+        """
+        state = self._state() or {"parts": {}, "folded": {}}
+        unused = [(f, f) for f in (f"{self.root}/deltas/{w}-{n}" for w, n in self._batches() if n <= state["folded"].get(w, -1))]
+        for name in list_names(self.spark, f"{self.root}/base"):
+            version = f"{self.root}/base/{name}"
+            parts = [n for n in list_names(self.spark, version) if n.startswith(f"{PARTITION_COLUMN}=")]
+            unused += [(f"{version}/{part}", version) for part in parts
+                       if f"{VERSION_COLUMN}={state['parts'].get(part.partition('=')[2])}" != name]
+        for folder, written in unused:
+            if written in self._written:
+                remove_own_folder(self.spark, folder)
+        return [folder for folder, written in unused if written not in self._written]

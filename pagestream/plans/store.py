@@ -113,7 +113,7 @@ class KeyedTableStore:
 
     # -- writing -----------------------------------------------------------
 
-    def _each(self, work, names: list[str] | None) -> None:
+    def each_table(self, work, names: list[str] | None = None) -> None:
         """Run ``work(table)`` for every table; the tables are independent, so their
         Spark jobs are submitted concurrently and share the cluster."""
         names = names or tables.TABLE_NAMES
@@ -123,7 +123,7 @@ class KeyedTableStore:
 
     def build(self, events: DataFrame, names: list[str] | None = None) -> None:
         """Write tables from scratch from all clean events."""
-        self._each(lambda table: self.tables[table].replace(project(table, events)), names)
+        self.each_table(lambda table: self.tables[table].replace(project(table, events)), names)
 
     def merge(self, events: DataFrame, names: list[str] | None = None, seq: int | str | None = None) -> None:
         """Merge one batch of clean events into every table.
@@ -135,7 +135,7 @@ class KeyedTableStore:
         writer, _, number = f"{uuid.uuid4().hex}-0".rpartition("-") if seq is None else str(seq).rpartition("-")
         batch = events.persist()
         try:
-            self._each(lambda table: self._merge_one(table, batch, writer, int(number)), names)
+            self.each_table(lambda table: self._merge_one(table, batch, writer, int(number)), names)
         finally:
             batch.unpersist()
 
@@ -152,7 +152,7 @@ class KeyedTableStore:
         self.tables[table].compact()
 
     def compact_all(self, names: list[str] | None = None) -> None:
-        self._each(self.compact, names)
+        self.each_table(self.compact, names)
 
     def row_counts(self, names: list[str] | None = None) -> DataFrame:
         counts = None

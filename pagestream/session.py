@@ -80,6 +80,12 @@ def publish_folder(spark: SparkSession, aside: str, target: str) -> None:
         raise OSError(f"cannot rename {aside} to {target}")
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself has written in this run; never one that it was given."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def read_text_file(spark: SparkSession, path: str) -> str | None:
     """The content of a small marker file, or None when it does not exist."""
     if not path_exists(spark, path):

@@ -8,6 +8,8 @@ from pagestream import jobs, jobs_sql
 from tests.compare import duck, rows_of, sql_rows
 
 CASES = [
+    (jobs.domain_activity_deviation, jobs_sql.DOMAIN_ACTIVITY_DEVIATION_SQL),
+    (jobs.user_erasure, jobs_sql.USER_ERASURE_SQL),
     (jobs.clean_page_events, jobs_sql.CLEAN_PAGE_EVENTS_SQL),
     (jobs.table_domain_pages, jobs_sql.TABLE_DOMAIN_PAGES_SQL),
     (jobs.table_user_pages, jobs_sql.TABLE_USER_PAGES_SQL),
