@@ -24,15 +24,18 @@ from pagestream.sources.files import table_path
 KINDS = ("email", "ip", "card", "phone", "url", "account")
 DIGITS = "0123456789"
 LETTERS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+#: What follows the at-sign of an e-mail address, and the characters that may precede it.
+MAIL_HOST = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+MAIL_NAME = frozenset(DIGITS + LETTERS + "._%+-")
+#: None of these tries again within a run of characters that has failed, so long runs take linear time.
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(?:\.[0-9]+){3}"),
+    "ip": re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}"),
     "card": re.compile(r"[0-9](?:[ -]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
 #: Characters that a match of each kind can hold, and its least length.
 RUNS = {
-    "email": (frozenset(DIGITS + LETTERS + "._%+-@"), 5),
+    "email": (MAIL_NAME | {"@"}, 5),
     "ip": (frozenset(DIGITS + "."), 7),
     "card": (frozenset(DIGITS + " -"), 13),
     "phone": (frozenset(DIGITS + " ().+-"), 9),
@@ -105,6 +108,20 @@ def number_end(number: str) -> int:
     return end
 
 
+def addresses(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """E-mail addresses in a run of their characters: the host after each at-sign first, then the name before it."""
+    found, at = [], text.find("@", start, end)
+    while at >= 0:
+        host, name = MAIL_HOST.match(text, at + 1, end), at
+        while host and name > start and text[name - 1] in MAIL_NAME:
+            name -= 1
+        if name < at:
+            found.append((name, host.end()))
+            start = host.end()
+        at = text.find("@", at + 1, end)
+    return found
+
+
 def expand(text: str, at: int, kind: str, done: int) -> tuple[list[tuple[int, int]], int]:
     """Spans of ``kind`` in the run of allowed characters around ``at``, and where that run ends."""
     allowed, least = RUNS[kind]
@@ -115,6 +132,8 @@ def expand(text: str, at: int, kind: str, done: int) -> tuple[list[tuple[int, in
         end += 1
     if end - start < least:
         return [], end
+    if kind == "email":
+        return addresses(text, start, end), end
     return [m.span() for m in PATTERNS[kind].finditer(text, start, end) if valid(kind, m.group())], end
 
 
