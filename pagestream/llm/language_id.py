@@ -14,7 +14,7 @@ from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagestream.llm.bytescan import text_slices
@@ -28,8 +28,13 @@ TRIGRAMS = 1 << 16
 TEXT_WEIGHT = 40
 #: Pages that a smoother level counts for in a finer one's prior, and that doubt counts for in a declaration.
 SMOOTHING = 5.0
-HIDDEN = re.compile(r"<!--.*?-->|<(script|style|nav|footer|head|noscript)\b.*?</\1\s*>|<[^>]*>", re.S | re.I)
-DECLARED = re.compile(r"<html\b[^>]*?\blang\s*=\s*[\"']?([A-Za-z]{2,3})", re.I)
+#: Elements whose content readers don't see or that repeats on every page of a site, and how each ends.
+UNREAD = re.compile(r"<(script|style|nav|footer|head|noscript)\b", re.I)
+ENDS = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "nav", "footer", "head", "noscript")} | {"comment": re.compile("-->"), "tag": re.compile(">")}
+ROOT = re.compile(r"<html\b[^>]*", re.I)
+DECLARED = re.compile(r"\blang\s*=\s*[\"']?([A-Za-z]{2,3})", re.I)
+#: The language of every page where there is nothing to learn languages from.
+UNDETERMINED = "und"
 
 
 def trigrams(data: np.ndarray) -> np.ndarray:
@@ -61,21 +66,43 @@ class LanguageModel:
 
 
 def fit_languages(documents: DataFrame, limit: int = TRAINING_DOCUMENTS) -> LanguageModel:
-    """A model learnt from at most ``limit`` documents of each language, picked by a hash of their ids."""
+    """A model learnt from at most ``limit`` documents of each language, picked by a hash of their ids.
+
+    Without a document that has both text and language, the model knows only ``und``
+    (undetermined), which every page then gets.
+    """
     known = documents.where("lang is not null and text is not null")
-    languages = [r.lang for r in known.select("lang").distinct().collect()]
-    rows: list[tuple[str, str]] = []
-    for lang in sorted(languages):
-        picked = known.where(F.col("lang") == lang).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-        rows += [(lang, r.text) for r in known.join(F.broadcast(picked), "doc_id", "left_semi").select("text").collect()]
-    if not rows:
-        raise ValueError("no document has both a text and a language to learn from")
-    return LanguageModel(rows)
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    picked = known.select("doc_id", "lang").withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= limit).select("doc_id")
+    rows = known.join(F.broadcast(picked), "doc_id", "left_semi").select("lang", "text").collect()
+    return LanguageModel([tuple(r) for r in rows] or [(UNDETERMINED, "")])
 
 
 def visible_text(html: str) -> str:
-    """What a reader sees: without comments, scripts, styles, menus, footers and tags."""
-    return " ".join(HIDDEN.sub(" ", html).split())
+    """What a reader sees: without comments, scripts, styles, menus, footers and tags.
+
+    One pass forward: once an ending is not found, it is never looked for again, so
+    pages full of unclosed mark-up take linear time. A mark that never ends is text.
+    """
+    parts, begin, missing = [], 0, set()
+    at = html.find("<")
+    while at >= 0 and "tag" not in missing:
+        element = UNREAD.match(html, at)
+        kinds = ["comment"] if html.startswith("<!--", at) else [element[1].lower()] if element else []
+        for kind in [*kinds, "tag"]:
+            end = None if kind in missing else ENDS[kind].search(html, at + 4 if kind == "comment" else at + 1)
+            if end:
+                parts.append(html[begin:at])
+                begin = end.end()
+                break
+            missing.add(kind)
+        at = html.find("<", max(begin, at + 1))
+    return " ".join(" ".join([*parts, html[begin:]]).split())
+
+
+def declared_language(html: str) -> str:
+    """The language that the page's root element names, or nothing."""
+    return next((m[1].lower() for root in ROOT.finditer(html) if (m := DECLARED.search(root[0]))), "")
 
 
 def host_parts(url: str) -> tuple[str, str, str]:
@@ -94,7 +121,7 @@ def _reader(held):
         for batch in batches:
             pages = [h or "" for h in batch.column("html").to_pylist()]
             support = model.support([visible_text(p) for p in pages])
-            declared = [m[1].lower() if (m := DECLARED.search(p)) else "" for p in pages]
+            declared = [declared_language(p) for p in pages]
             hosts = [host_parts(u or "") for u in batch.column("url").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), *(pa.array([h[k] for h in hosts], pa.string()) for k in range(3)), pa.array(declared, pa.string()), pa.array(list(support), pa.list_(pa.float64()))],
