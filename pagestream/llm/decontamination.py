@@ -9,6 +9,7 @@ windows; a benchmark that needs more blocks takes one scan for each.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -115,7 +116,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     parts.append(data[begin:starts[first[k] + hit["start"]]].tobytes())
                     begin = ends[first[k] + hit["end"] - 1]
                 clean.append(b"".join([*parts, data[begin:offsets[k + 1]].tobytes()]).decode())
-            yield pa.RecordBatch.from_arrays([ids.slice(row, end - row), pa.array(clean, pa.string())], ["_hit_id", "_clean"])
+            yield pa.RecordBatch.from_arrays([ids.slice(row, end - row), pa.array(clean, pa.string())], ["id", "clean"])
 
 
 RESULT = "doc_id long, n_words long, hits array<struct<start:long,end:long>>, items array<long>"
@@ -176,10 +177,12 @@ def remove_contamination(documents: DataFrame, benchmark: DataFrame, block_windo
     texts = documents.select(F.xxhash64("text").alias("doc_id"), "text")
     found = find_contamination(texts, benchmark, block_windows).where("size(hits) > 0").select("doc_id", "hits")
     found = stored(found.dropDuplicates(["doc_id"]), "contaminated")
-    hit = texts.join(found, "doc_id").dropDuplicates(["doc_id"]).mapInArrow(_cut, "_hit_id long, _clean string")
-    hit = stored(hit, "cleaned")
-    documents = documents.join(hit, F.xxhash64("text") == F.col("_hit_id"), "left").withColumn("text", F.coalesce("_clean", "text"))
-    return documents.where("_hit_id is null or _clean rlike '[^\\\\x00-\\\\x2F\\\\x3A-\\\\x40\\\\x5B-\\\\x60\\\\x7B-\\\\x7F]'").drop("_hit_id", "_clean")
+    hit = stored(texts.join(found, "doc_id").dropDuplicates(["doc_id"]).mapInArrow(_cut, "id long, clean string"), "cleaned")
+    # Named anew for each call, so no column of the documents can have these names.
+    key, clean = f"id_{uuid.uuid4().hex}", f"clean_{uuid.uuid4().hex}"
+    joined = documents.join(hit.toDF(key, clean), F.xxhash64("text") == F.col(key), "left")
+    worded = F.col(clean).rlike(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]")
+    return joined.where(F.col(key).isNull() | worded).withColumn("text", F.coalesce(clean, "text")).select(documents.columns)
 
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -28,13 +29,38 @@ def documents(spark, texts):
     return spark.createDataFrame([(i, t, "en", "s", "x", -i) for i, t in enumerate(texts)], DOCUMENT)
 
 
+#: Patterns of the kinds that results count, tried at every place of a text.
+PERSONAL = {
+    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+    "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+
+
+def personal_spans(text):
+    return [(k, *m.span()) for k, pattern in PERSONAL.items() for m in re.finditer(pattern, text or "") if personal_data.valid(k, m.group())]
+
+
+def test_personal_data_in_random_characters():
+    for _ in range(5000):
+        text = "".join(RANDOM.choices("ab1.2_@@.-+% é", k=RANDOM.randint(1, 40)))
+        assert [s for s in personal_data.spans_of(text) if s[0] in PERSONAL] == personal_spans(text)
+
+
+@pytest.mark.parametrize("scan, text", [
+    (personal_data.spans_of, "1" * 1_000_000), (personal_data.spans_of, "a" * 1_000_000 + "@b"), (personal_data.spans_of, "+1(" * 300_000),
+    (language_id.visible_text, "<!--" * 100_000), (language_id.visible_text, "<script " * 100_000 + ">"), (language_id.declared_language, "<html lang " * 100_000)],
+    ids=["digits", "name", "plus", "comments", "scripts", "roots"])
+def test_very_long_runs_take_seconds(scan, text):
+    began = time.process_time()
+    assert not scan(text) or scan is language_id.visible_text
+    assert time.process_time() - began < 20
+
+
 def test_personal_data_matches_whole_text_patterns(spark):
     # made-up addresses and numbers
     texts = [None, "", "a@b.c@d.e x@@y.org 1.2.3.4.5.6.7.8 999.1.1.1", "card 4111 1111 1111 1111, 4111-1111-1111-1112 +1 (132) 555-1352", "see https://x.example/a?b. IBAN DE89 3704 0044 0532 0130 00", "é" * 50 + "q@w.example" * 3, "0" * 5000 + ".1.1.1"]
     found = {r.doc_id: [tuple(s) for s in r.spans] for r in personal_data.find_personal_data(documents(spark, texts)).collect()}
     for i, text in enumerate(texts):
-        base = [(k, *m.span()) for k in personal_data.KINDS[:4] for m in personal_data.PATTERNS[k].finditer(text or "") if personal_data.valid(k, m.group())]
-        assert [s for s in found[i] if s[0] in personal_data.KINDS[:4]] == base
+        assert [s for s in found[i] if s[0] in PERSONAL] == personal_spans(text)
     assert {s[0] for s in found[4]} >= {"url", "account"}
 
 
@@ -94,6 +120,18 @@ def test_languages_use_text_markup_and_host(spark):
     assert (rows[0].lang, rows[10].lang, rows[11].lang, rows[13].lang) == ("de", "de", "en", "en")
 
 
+def test_text_that_readers_see():
+    seen = {"a<!-- b --> c": "a c", "<head>t</head >x<header>y": "x y", "<SCRIPT>a</script>b<script>c": "b c", "1 < 2": "1 < 2", "a<!-- b > c": "a c", "<!-->x": "x", "": ""}
+    assert {html: language_id.visible_text(html) for html in seen} == seen
+    assert language_id.declared_language("<html class=x><html a lang = 'DE-at'>") == "de"
+
+
+def test_languages_without_anything_to_learn_from(spark):
+    model = language_id.fit_languages(spark.createDataFrame([(1, None, "fr")], "doc_id long, text string, lang string"))
+    pages = spark.createDataFrame([(1, "http://a.example/", "<p>text</p>"), (1, None, None)], "page_id long, url string, html string")
+    assert [r.lang for r in language_id.identify_languages(pages, model).collect()] == ["und", "und"]
+
+
 @pytest.mark.parametrize("n", [0, 3, 400])
 def test_top_products_equal_brute_force(spark, n):
     vectors = [(i, [RANDOM.randint(-9, 9) for _ in range(6)] if i % 7 else [3] * 6) for i in range(n)] + [(1000, None)]
@@ -226,7 +264,10 @@ def test_passages_are_cut_whole_for_any_number_of_blocks(spark):
     bench = spark.createDataFrame([(1, item)], "item_id long, text string")
     docs = documents(spark, [item, f"before {item} after", "apart"])
     for block in (5, 1_000_000):
-        clean = {r.doc_id: r.text.split() for r in decontamination.remove_contamination(docs, bench, block).collect()}
+        named = docs.withColumns({name: F.lit("x") for name in ("hits", "clean", "_clean", "_hit_id")})
+        kept = decontamination.remove_contamination(named, bench, block)
+        assert kept.columns == named.columns
+        clean = {r.doc_id: r.text.split() for r in kept.collect()}
         assert clean == {1: ["before", "after"], 2: ["apart"]}
 
 
