@@ -107,6 +107,10 @@ class MergedTable:
     def read(self) -> DataFrame:
         return self.read_with_partition().select(self.columns)
 
+    def batch(self, writer: str, number: int) -> DataFrame:
+        """The rows that one batch added, as long as it isn't folded in."""
+        return self._deltas([(writer, number)]).select(self.columns)
+
     def rows_where(self, condition: Column) -> DataFrame:
         """The current rows that fulfil a condition on key columns, which prunes both the base and the deltas."""
         state, pending = self._state(), self.pending()
