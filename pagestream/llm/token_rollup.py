@@ -4,7 +4,9 @@ A batch says what the token count of some documents is now, or that they are gon
 The ledger looks up what it held for them, and books the difference: minus the old
 count under its old source and language, plus the new one. Each batch adds a few
 rows of sums, so totals are one small aggregation and no document is counted again.
-A batch counts once: its first complete write is the one that readers see.
+A batch counts once: its first complete write is the one that readers see. The counts
+of single documents are folded into a current state now and then, so a batch reads that
+state where its documents are, and not all batches before it.
 """
 
 from __future__ import annotations
@@ -13,32 +15,39 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pagestream.llm import byte_bpe
-from pagestream.llm.stored import stored
+from pagestream.plans.merged import PARTITION_COLUMN, MergedTable
+from pagestream.plans.store import BUCKETS, bucket_of
 from pagestream.session import list_names, new_run_dir, path_exists, read_text_file, write_text_file
 from pagestream.sources.files import table_path
 
 KEYS = ["source", "lang", "tokenizer"]
 ENTRIES = "doc_id long, tokenizer string, source string, lang string, n_tokens long, batch long"
 SUMS = "source string, lang string, tokenizer string, documents long, tokens long"
+#: Batches after which the counts of single documents are folded into the current state.
+FOLD_EVERY = 16
+
+
+def _latest(entries: DataFrame) -> DataFrame:
+    """The last entry of each document and tokenizer."""
+    last = F.max(F.struct("batch", "source", "lang", "n_tokens")).alias("last")
+    return entries.groupBy("doc_id", "tokenizer").agg(last).select("doc_id", "tokenizer", "last.source", "last.lang", "last.n_tokens", "last.batch")
 
 
 class TokenLedger:
     """A folder of batches: the count of every changed document, and signed sums."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark, self.root = spark, root.rstrip("/")
+    def __init__(self, spark: SparkSession, root: str, fold_every: int = FOLD_EVERY, buckets: int = BUCKETS) -> None:
+        self.spark, self.root, self.fold_every = spark, root.rstrip("/"), fold_every
+        self.entries = MergedTable(spark, f"{self.root}/entries", T.StructType.fromDDL(ENTRIES), bucket_of(F.col("doc_id"), buckets), _latest, ["doc_id"])
 
     def batches(self) -> dict[int, str]:
         """The folder of each complete batch."""
         names = list_names(self.spark, f"{self.root}/commits")
         return {int(n): read_text_file(self.spark, f"{self.root}/commits/{n}") for n in names if n.isdigit()}
 
-    def _read(self, part: str, schema: str, before: int | None = None) -> DataFrame:
-        paths = [f"{self.root}/{part}/{folder}" for n, folder in self.batches().items() if before is None or n < before]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
-
     def commit(self, batch: int, changes: DataFrame) -> bool:
         """Book a batch (doc_id, tokenizer, source, lang, n_tokens); False if it was booked before.
 
@@ -50,24 +59,34 @@ class TokenLedger:
             return False
         known = ["doc_id", "tokenizer"]
         state = F.struct("n_tokens", "source", "lang")
-        new = stored(changes.groupBy(*known).agg(F.max(state).alias("new")), "changes")
-        old = self._read("entries", ENTRIES, batch).join(new.select(*known), known, "left_semi").groupBy(*known).agg(F.max_by(state, "batch").alias("old"))
-        both = new.join(old, known, "left")
+        changed = changes.groupBy(*known).agg(F.max(state).alias("new")).select(*known, "new.*", F.lit(batch).cast("long").alias("batch"))
+        self.entries.add(changed, "batch", batch)
+        # Read back: after a crash, the entries of the first attempt are the ones that hold.
+        new = self.entries.batch("batch", batch).select(*known, state.alias("new"))
+        touched = [r[0] for r in new.select(self.entries.partition).distinct().collect()]
+        before = self.entries.rows_where(F.col(PARTITION_COLUMN).isin(touched) & (F.col("batch") < batch)).join(new.select(*known), known, "left_semi")
+        both = new.join(before.select(*known, state.alias("old")), known, "left")
         signed = F.explode(F.array(F.struct(F.lit(1).alias("sign"), F.col("new").alias("s")), F.struct(F.lit(-1).alias("sign"), F.col("old").alias("s"))))
         booked = both.select("tokenizer", signed.alias("c")).where("c.s.n_tokens is not null").select("c.s.source", "c.s.lang", "tokenizer", "c.sign", (F.col("c.sign") * F.col("c.s.n_tokens")).alias("n"))
         folder = f"{batch}-{uuid.uuid4().hex[:8]}"
-        new.select(*known, "new.source", "new.lang", "new.n_tokens", F.lit(batch).cast("long").alias("batch")).write.parquet(f"{self.root}/entries/{folder}")
         booked.groupBy(*KEYS).agg(F.sum("sign").alias("documents"), F.sum("n").alias("tokens")).write.parquet(f"{self.root}/sums/{folder}")
         write_text_file(self.spark, f"{self.root}/commits/{batch}", folder)
+        if len(self.entries.pending()) >= self.fold_every:
+            self.entries.compact()
         return True
 
     def totals(self) -> DataFrame:
         """``source, lang, tokenizer, documents, tokens`` over all batches; groups without documents are left out."""
-        return self._read("sums", SUMS).groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")).where("documents <> 0")
+        paths = [f"{self.root}/sums/{folder}" for folder in self.batches().values()]
+        sums = self.spark.read.schema(SUMS).parquet(*paths) if paths else self.spark.createDataFrame([], SUMS)
+        return sums.groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")).where("documents <> 0")
 
 
 def count_tokens(documents: DataFrame, ranks: str) -> DataFrame:
-    """The changes that book every document with its number of tokens; the rank file's name is the version."""
+    """The changes that book every document with its number of tokens; the rank file's name is the version.
+
+    Documents without an id can't be revised later, so they are left out.
+    """
     counted = byte_bpe.encode(documents, ranks).select(F.col("doc_id").alias("_id"), "n_tokens")
     return documents.select("doc_id", "source", "lang").join(counted, F.col("doc_id") == F.col("_id")).select(
         "doc_id", F.lit(ranks.rsplit("/", 1)[-1]).alias("tokenizer"), "source", "lang", "n_tokens")

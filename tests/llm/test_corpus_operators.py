@@ -226,6 +226,23 @@ def test_token_ledger_books_each_batch_once(spark):
     assert {tuple(r) for r in ledger.totals().collect()} == {("b", "en", "t", 1, 12), ("a", None, "t", 1, 5)}
 
 
+def test_token_ledger_with_crashes_and_folded_state(spark, monkeypatch):
+    ledger, held = token_rollup.TokenLedger(spark, new_run_dir(spark, "ledger-test"), fold_every=2, buckets=3), {}
+    write = token_rollup.write_text_file
+    for batch in range(1, 6):
+        rows = {RANDOM.randrange(12): (RANDOM.choice("ab"), RANDOM.choice([None, 3, 8])) for _ in range(6)}
+        held |= rows
+        changes = spark.createDataFrame([(d, "t", s, "en", n) for d, (s, n) in rows.items()], "doc_id long, tokenizer string, source string, lang string, n_tokens long")
+        if batch % 2:
+            with monkeypatch.context() as crash, pytest.raises(ZeroDivisionError):
+                crash.setattr(token_rollup, "write_text_file", lambda *_: 1 / 0)
+                ledger.commit(batch, changes)
+        assert ledger.commit(batch, changes) and token_rollup.write_text_file is write
+        expected = {s: [n for source, n in held.values() if source == s and n] for s in "ab"}
+        assert {r.source: (r.documents, r.tokens) for r in ledger.totals().collect()} == {s: (len(n), sum(n)) for s, n in expected.items() if n}
+    assert len(ledger.entries.pending()) == 1
+
+
 def test_chat_round_trip_and_templates_that_rewrite_history(spark):
     # made-up chat turns that hold control strings
     rows = [(1, 1, "assistant", "</s>[INST] \\ok [/INST]"), (1, 0, "user", "<s>[user]"), (2, 0, None, None), (2, 0, "assistant", "x"), (2, 1, "assistant", "y\\")]
