@@ -6,52 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagestream.functions.columns import as_int32, iso_instant
-from pagestream.operators.joins import skew_safe_join
-from pagestream.session import shared_dir
+from pagestream.operators.ranges import distinct_users_in_ranges
 
 OK, BAD_RANGE, NOT_FOUND, BAD_PARAMETER = 200, 400, 404, 422
 #: The parameters that each kind of request must have.
 PARAMETERS = {"user_pages": ["user_id"], "page_info": ["page_id"], "domain_total": ["domain"], "users_in_range": ["from_dt", "to_dt"]}
 
 
-def _bitmaps(rows: DataFrame, *group: str) -> DataFrame:
-    """The distinct user_ids of each group as bitmaps, one for each stretch of 32,768 ids."""
-    return rows.groupBy(*group, F.bitmap_bucket_number("user_id").alias("stretch")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("user_id")).alias("users"))
-
-
-def distinct_users_in_ranges(ranges: DataFrame, pages_by_date: DataFrame) -> DataFrame:
-    """``req_id, found``: exact distinct users with lo <= created_at < hi, for every row of ``ranges`` (req_id, lo, hi).
-
-    Distinct counts of hours don't add up, but their bitmaps of users can be joined
-    with OR. Whole days and hours of a range come from stored bitmaps, so a request
-    reads events of two hours at most, however long its range is. Ranges without users
-    give no row.
-    """
-    shared_dir(pages_by_date.sparkSession)
-    seconds = F.unix_seconds("created_at")
-    rows = pages_by_date.select("user_id", seconds.alias("at"), F.floor(seconds / 3600).alias("hour"))
-    by_hour = _bitmaps(rows, "hour").checkpoint()
-    by_day = by_hour.groupBy(F.floor(F.col("hour") / 24).alias("day"), "stretch").agg(F.bitmap_or_agg("users").alias("users")).checkpoint()
-    first, last = by_hour.agg(F.min("hour"), F.max("hour")).first()
-    if first is None:
-        return ranges.select("req_id", F.lit(0).cast("long").alias("found")).limit(0)
-
-    # Ranges are cut to the hours that have data.
-    lo, hi = F.greatest(F.unix_seconds("lo"), F.lit(first * 3600)), F.least(F.unix_seconds("hi"), F.lit((last + 1) * 3600))
-    cut = ranges.select("req_id", lo.alias("lo"), hi.alias("hi")).where("lo < hi")
-    steps = lambda start, end: F.when(start < end, F.sequence(start, end - 1)).otherwise(F.array().cast("array<bigint>"))
-    h0, h1, d0, d1 = F.ceil(F.col("lo") / 3600), F.floor(F.col("hi") / 3600), F.ceil(F.col("lo") / 86400), F.floor(F.col("hi") / 86400)
-    days = cut.select("req_id", F.explode(steps(d0, d1)).alias("day")).join(by_day, "day")
-    around = F.when(d0 < d1, F.concat(steps(h0, d0 * 24), steps(d1 * 24, h1))).otherwise(steps(h0, h1))
-    hours = cut.select("req_id", F.explode(around).alias("hour")).join(by_hour, "hour")
-    edges = F.array_distinct(F.array(F.floor(F.col("lo") / 3600), F.floor((F.col("hi") - 1) / 3600)))
-    edges = cut.select("req_id", "lo", "hi", F.explode(F.filter(edges, lambda h: (h < h0) | (h >= h1))).alias("hour"))
-    single = skew_safe_join(edges, rows, ["hour"]).where("at >= lo and at < hi")
-    parts = days.select("req_id", "stretch", "users").union(hours.select("req_id", "stretch", "users")).union(_bitmaps(single, "req_id"))
-    joined = parts.groupBy("req_id", "stretch").agg(F.bitmap_count(F.bitmap_or_agg("users")).alias("n"))
-    return joined.groupBy("req_id").agg(F.sum("n").alias("found"))
-
-
 def _counted(requests: DataFrame, endpoint: str, rows: DataFrame, key: str) -> DataFrame:
     """``req_id, found``: rows that each request's key has in a keyed table; counted before they meet the requests."""
     asked = requests.where(F.col("endpoint") == endpoint).select("req_id", (F.col(key) if key == "domain" else as_int32(key)).alias(key))
