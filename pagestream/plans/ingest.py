@@ -90,9 +90,19 @@ def arrival_batches(archive: DataFrame, k: int) -> DataFrame:
 
 
 def stage_batches(spark: SparkSession, archive: DataFrame, k: int, path: str) -> DataFrame:
-    """Write the archive once, partitioned by its arrival batch, so each batch read is pruned."""
-    arrival_batches(archive, k).write.mode("overwrite").partitionBy("batch").parquet(path)
-    return spark.read.parquet(path)
+    """Write the archive's clean events once, partitioned by arrival batch, so each batch read is pruned."""
+    events = parse.archive_clean_events(arrival_batches(archive, k), keep=["batch"])
+    events.write.mode("overwrite").partitionBy("batch").parquet(path)
+    return spark.read.schema(events.schema).parquet(path)
+
+
+def differing_rows(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Rows that one table has more often than the other, with ``surplus``: how much more often ``left`` has them.
+
+    Both tables are read once and combined before their only shuffle.
+    """
+    both = left.withColumn("surplus", F.lit(1)).unionByName(right.withColumn("surplus", F.lit(-1)))
+    return both.groupBy(*left.columns).agg(F.sum("surplus").alias("surplus")).where("surplus <> 0")
 
 
 def merge_in_sequence(spark: SparkSession, archive: DataFrame, k: int, root: str,
@@ -108,16 +118,15 @@ def merge_in_sequence(spark: SparkSession, archive: DataFrame, k: int, root: str
     staged = stage_batches(spark, archive, k, f"{root}/staged")
     store = KeyedTableStore(spark, f"{root}/merged", compact_every=compact_every)
     for b in range(k):
-        batch = staged.where(F.col("batch") == F.lit(b)).drop("batch")
-        store.merge(parse.archive_clean_events(batch), seq=b)
+        store.merge(staged.where(F.col("batch") == F.lit(b)).drop("batch"), seq=b)
     store.compact_all()
+
+    def check(name: str) -> None:
+        if not differing_rows(store.read(name), project(name, staged.drop("batch"))).isEmpty():
+            raise AssertionError(f"{name}: batch-by-batch merge differs from a one-shot build")
+
     if verify:
-        events = parse.archive_clean_events(staged.drop("batch"))
-        for name in tables.TABLE_NAMES:
-            merged, one_shot = store.read(name), project(name, events)
-            diff = merged.exceptAll(one_shot).union(one_shot.exceptAll(merged))
-            if not diff.isEmpty():
-                raise AssertionError(f"{name}: batch-by-batch merge differs from a one-shot build")
+        store.each_table(check)
     return store
 
 
@@ -136,7 +145,7 @@ def append_then_compact(spark: SparkSession, archive: DataFrame, root: str, k: i
     staged = stage_batches(spark, archive, k, f"{root}/staged")
     store = KeyedTableStore(spark, f"{root}/tables", compact_every=compact_every)
     for b in range(k):
-        batch = parse.archive_clean_events(staged.where(F.col("batch") == F.lit(b)).drop("batch"))
+        batch = staged.where(F.col("batch") == F.lit(b)).drop("batch")
         store.merge(batch, names=["pages_by_id"], seq=b)
     return store.read("pages_by_id").select(*PAGE_VERSION_COLUMNS)
 

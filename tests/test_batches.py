@@ -1,9 +1,10 @@
-"""How replayed tables are cut into files."""
+"""How replayed tables are cut into files, and how two tables are compared."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from pagestream.plans.ingest import differing_rows
 from pagestream.session import list_names
 from pagestream.sources import replay
 
@@ -18,3 +19,10 @@ def test_long_segments_take_several_files_and_keep_their_order(spark, scratch_di
              .option("checkpointLocation", f"{scratch_dir}/checkpoint").foreachBatch(lambda rows, _: batches.append([r.id for r in rows.collect()])).start())
     query.awaitTermination()
     assert len(batches) == 2 and min(batches[0]) > max(batches[1]) and sum(map(len, batches)) == 1000
+
+
+def test_differing_rows_count_repeats_and_nulls(spark):
+    left = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (3, "c")], "k int, v string")
+    right = spark.createDataFrame([(1, "a"), (2, None), (4, "d")], "k int, v string")
+    assert {tuple(r) for r in differing_rows(left, right).collect()} == {(1, "a", 1), (3, "c", 1), (4, "d", -1)}
+    assert differing_rows(left, left).isEmpty()
