@@ -21,6 +21,14 @@ def test_long_segments_take_several_files_and_keep_their_order(spark, scratch_di
     assert len(batches) == 2 and min(batches[0]) > max(batches[1]) and sum(map(len, batches)) == 1000
 
 
+def test_rows_without_an_order_spread_over_files(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(replay, "FILE_ROWS", 100)
+    path = f"{scratch_dir}/source"
+    replay.stage_in_order(spark.range(1000), F.when(F.col("id") < 100, F.col("id")), 2, path)
+    sizes = [r["count"] for r in spark.read.parquet(path).groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) < 200
+
+
 def test_differing_rows_count_repeats_and_nulls(spark):
     left = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (3, "c")], "k int, v string")
     right = spark.createDataFrame([(1, "a"), (2, None), (4, "d")], "k int, v string")
