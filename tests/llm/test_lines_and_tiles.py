@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
-from pagestream.llm import line_dedup, near_duplicates
+from pagestream.llm import components, line_dedup, near_duplicates
 
 RANDOM = random.Random(8)
 
@@ -43,3 +45,15 @@ def test_large_buckets_give_the_groups_of_small_ones(spark, monkeypatch):
     assert sorted(map(tuple, near_duplicates.near_duplicate_groups(docs).collect())) == whole
     component = {doc: root for doc, _, root in whole}
     assert all(component[90 + k] == component[2 * k] for k in range(45))
+
+
+def test_sketches_are_compared_by_code_that_the_jvm_compiles(spark, capsys):
+    sketches = [[RANDOM.getrandbits(256).to_bytes(32, "little") for _ in range(2)] for _ in range(60)]
+    sketches = [(a, bytes(x if RANDOM.random() < k / 60 else y for x, y in zip(a, b))) for k, (a, b) in enumerate(sketches)]
+    rows = [(k, np.frombuffer(a, np.int64).tolist(), np.frombuffer(b, np.int64).tolist()) for k, (a, b) in enumerate(sketches)]
+    pairs = spark.createDataFrame(rows, "k int, a array<long>, b array<long>").where(components._alike(F.col("a"), F.col("b")))
+    assert {r.k for r in pairs.collect()} == {k for k, (a, b) in enumerate(sketches) if sum(x == y for x, y in zip(a, b)) >= components.AGREEING}
+    capsys.readouterr()
+    pairs.explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # longer methods are interpreted
