@@ -57,3 +57,33 @@ def test_sketches_are_compared_by_code_that_the_jvm_compiles(spark, capsys):
     pairs.explain("codegen")
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) < 8000  # longer methods are interpreted
+
+
+def test_line_groups_equal_those_of_all_pairs(spark, monkeypatch):
+    # made-up lines: families of near copies around a common opening, and lines that repeat few characters
+    words = [f"word{k}" for k in range(300)]
+    opening = " ".join(RANDOM.choices(words, k=14))
+    lines = ["-" * n for n in (5, 9, 300)]
+    for _ in range(25):
+        family = RANDOM.choices(words, k=20)
+        lines += [f"{opening} {' '.join(family)}", f"{opening} {' '.join(family[:-1])}", f"{opening} {' '.join(family[1:])}."]
+    sets = [{line.encode()[k:k + 5] for k in range(max(1, len(line) - 4))} for line in lines]
+    root = list(range(len(lines)))
+    for b in range(len(lines)):
+        for a in range(b):
+            if 100 * len(sets[a] & sets[b]) >= line_dedup.SIMILARITY * len(sets[a] | sets[b]):
+                root = [min(root[a], root[b]) if r in (root[a], root[b]) else r for r in root]
+    repeated = {k for k in range(len(lines)) if root[k] != k}
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert {r.doc_id for r in line_dedup.repeated_lines(docs).collect()} == repeated
+    monkeypatch.setattr(components, "TILE", 10)  # most buckets are large now
+    assert {r.doc_id for r in line_dedup.repeated_lines(docs).collect()} == repeated
+
+
+def test_bitmaps_spare_different_lines_the_full_comparison_and_keep_similar_ones(spark):
+    words = [f"word{k}" for k in range(300)]
+    lines = [" ".join(RANDOM.choices(words, k=40)) for _ in range(20)]
+    lines += [line[:-30] for line in lines]
+    texts = spark.createDataFrame([(k, line.encode()) for k, line in enumerate(lines)], "id long, line binary")
+    pairs = spark.createDataFrame([(a, b) for b in range(40) for a in range(b)], "a long, b long")
+    assert {tuple(r) for r in line_dedup._close(pairs, line_dedup._marks(texts)).collect()} == {(k, k + 20) for k in range(20)}
